@@ -67,7 +67,11 @@ class LinearSoftmaxScorer:
 
 
 class MlpScorer:
-    """Probabilities from a fitted MLlib ``MultilayerPerceptronClassificationModel``."""
+    """Probabilities from a fitted MLlib model or pipeline reading a vector column ``x``.
+
+    The model's output ``probability`` vector becomes an ``ARRAY<DOUBLE>``; intermediate
+    columns are dropped.
+    """
 
     def __init__(self, model, layout: str = "training"):
         self.model = model
@@ -76,10 +80,11 @@ class MlpScorer:
     def score(self, df: DataFrame, matrix_col: str = "matrix", out_col: str = "probs") -> DataFrame:
         from pyspark.ml.functions import array_to_vector, vector_to_array
 
-        model = self.model.copy()
-        model.setFeaturesCol("_x").setProbabilityCol("_p").setPredictionCol("_pred").setRawPredictionCol("_raw")
-        with_x = df.withColumn("_x", array_to_vector(F.flatten(F.col(matrix_col)).cast("array<double>")))
-        return model.transform(with_x).withColumn(out_col, vector_to_array("_p")).drop("_x", "_p", "_pred", "_raw")
+        before = set(df.columns)
+        with_x = df.withColumn("x", array_to_vector(F.flatten(F.col(matrix_col)).cast("array<double>")))
+        out = self.model.transform(with_x).withColumn(out_col, vector_to_array("probability"))
+        extra = [c for c in out.columns if c not in before and c != out_col]
+        return out.drop(*extra)
 
 
 def argmax_columns(probs: Column) -> tuple[Column, Column]:

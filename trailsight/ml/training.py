@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ def as_training_rows(sequences: DataFrame) -> DataFrame:
     )
 
 
-def log_loss(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> tuple[float, float]:
+def log_loss(model, rows: DataFrame) -> tuple[float, float]:
     """Mean negative log-likelihood and accuracy of ``model`` on (x, y) rows."""
     pred = model.transform(rows).select("y", vector_to_array("probability").alias("p"))
     idx, _ = argmax_columns(F.col("p"))
@@ -48,6 +50,14 @@ def _round_path(run_dir: str, r: int) -> str:
     return f"{run_dir}/round-{r:03d}"
 
 
+def _saved(spark: SparkSession, model_path: str) -> bool:
+    """Whether an MLlib model was completely saved at ``model_path``."""
+    try:
+        return spark.read.text(f"{model_path}/metadata").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def _load_state(spark: SparkSession, run_dir: str) -> dict:
     """The state saved by the last completed round, or a fresh state."""
     try:
@@ -67,16 +77,24 @@ def _save_state(spark: SparkSession, run_dir: str, state: dict, r: int) -> None:
 
 
 def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, run_dir: str, max_rounds: int = 50,
-                     patience: int = 15, iters_per_round: int = 5, seed: int = 42,
-                     block_size: int = 128) -> tuple[MultilayerPerceptronClassificationModel, dict]:
+                     patience: int = 15, iters_per_round: int = 2, seed: int = 42,
+                     block_size: int = 128) -> tuple[PipelineModel, dict]:
     """Train round by round with early stopping on validation loss; returns the best model.
 
-    ``run_dir`` must be shared storage: it holds every completed round, so rerunning the same
-    call after a stop continues from the last completed round.
+    Inputs are standardised with statistics of the training split (a fitted scaler stage), then
+    the perceptron is trained. ``run_dir`` must be shared storage: it holds the scaler and every
+    completed round, so rerunning the same call after a stop continues from the last completed
+    round. The returned pipeline maps a vector column ``x`` to ``probability``.
     """
     spark = train.sparkSession
-    tr = as_training_rows(train).persist()
-    va = as_training_rows(validation).persist()
+    raw_tr = as_training_rows(train)
+    if _saved(spark, f"{run_dir}/scaler"):
+        scaler = StandardScalerModel.load(f"{run_dir}/scaler")
+    else:
+        scaler = StandardScaler(inputCol="x", outputCol="xs", withMean=True, withStd=True).fit(raw_tr)
+        scaler.write().overwrite().save(f"{run_dir}/scaler")
+    tr = scaler.transform(raw_tr).persist()
+    va = scaler.transform(as_training_rows(validation)).persist()
     layers = [CELLS, *HIDDEN, n_classes]
     state = _load_state(spark, run_dir)
     weights = None
@@ -87,8 +105,8 @@ def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, ru
         while r < max_rounds and (r - state["best_round"]) < patience:
             r += 1
             est = MultilayerPerceptronClassifier(
-                featuresCol="x", labelCol="y", layers=layers, maxIter=iters_per_round, seed=seed, blockSize=block_size,
-                solver="l-bfgs",
+                featuresCol="xs", labelCol="y", layers=layers, maxIter=iters_per_round, seed=seed,
+                blockSize=block_size, solver="l-bfgs",
             )
             if weights is not None:
                 est.setInitialWeights(weights)
@@ -106,10 +124,10 @@ def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, ru
         tr.unpersist()
         va.unpersist()
     best = MultilayerPerceptronClassificationModel.load(_round_path(run_dir, max(state["best_round"], 1)))
-    return best, state
+    return PipelineModel(stages=[scaler, best]), state
 
 
-def split_accuracy(model: MultilayerPerceptronClassificationModel, sequences: DataFrame, split: str) -> DataFrame:
+def split_accuracy(model, sequences: DataFrame, split: str) -> DataFrame:
     """One row: sequences, accuracy of the first-maximum class and the majority-label share."""
     scored = MlpScorer(model).score(sequences, "features", "probs")
     idx, _ = argmax_columns(F.col("probs"))
@@ -161,8 +179,8 @@ def load_bundle_classes(spark: SparkSession, path: str, default_threshold: float
     return classes.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(default_threshold)))
 
 
-def load_bundle_model(path: str) -> MultilayerPerceptronClassificationModel:
-    return MultilayerPerceptronClassificationModel.load(f"{path}/model")
+def load_bundle_model(path: str) -> PipelineModel:
+    return PipelineModel.load(f"{path}/model")
 
 
 def load_bundle_metadata(spark: SparkSession, path: str) -> dict:

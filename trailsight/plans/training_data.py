@@ -173,3 +173,41 @@ def monthly_label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.sequence_distribution(sequences(spark, data_dir))
+
+
+SUMMARY_TABLES = {
+    "label_distribution": reporting.label_distribution,
+    "user_risk": reporting.user_risk,
+    "hourly_threats": reporting.hourly_threats,
+    "weekend_threats": reporting.weekend_threats,
+    "feature_histograms": reporting.feature_histograms,
+    "operation_mix": reporting.operation_mix,
+    "label_crosstabs": reporting.label_crosstabs,
+    "top_risk_users": reporting.top_risk_users,
+    "top_threat_regions": reporting.top_threat_regions,
+    "peak_threat_hour": reporting.peak_threat_hour,
+    "monthly_label_trend": reporting.monthly_label_trend,
+}
+
+
+def publish_summaries(features: DataFrame, out: str) -> DataFrame:
+    """Write every summary table of one feature-table snapshot; returns the executive summary.
+
+    ``features`` must be a materialised snapshot (a published table or a checkpoint) so that all
+    tables describe the same rows.
+    """
+    spark = features.sparkSession
+    for name, fn in SUMMARY_TABLES.items():
+        fn(features).write.mode("overwrite").parquet(f"{out}/{name}")
+    reporting.sequence_distribution(sliding_sequences(features)).write.mode("overwrite").parquet(
+        f"{out}/sequence_distribution")
+    reporting.executive_summary(features).write.mode("overwrite").parquet(f"{out}/executive_summary")
+    return spark.read.parquet(f"{out}/executive_summary")
+
+
+def results_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole summary job over the published feature table; returns the executive summary row."""
+    from trailsight.session import output_dir
+
+    features = build_feature_table(spark, data_dir)
+    return publish_summaries(features, output_dir(spark, "summary"))
