@@ -16,7 +16,7 @@ from trailsight.ml.scorers import LinearSoftmaxScorer
 from trailsight.operators import detection as det
 from trailsight.operators import features as feat
 from trailsight.operators.verdicts import Detection, detect
-from trailsight.session import ensure_utc
+from trailsight.session import cut_lineage, ensure_utc
 from trailsight.sources import lookup
 from trailsight.sources.tables import load
 
@@ -96,7 +96,8 @@ def run_detection(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
                   model_version: str = DEFAULT_MODEL) -> Detection:
     """The detector for one analysis time: every account seen in the lookup history gets a verdict."""
     events = detector_events(spark, data_dir)
-    window = det.filter_lookback(events, as_of, days, hours, sources)
+    # The look-back feeds six aggregates; materialise it once instead of re-parsing every record.
+    window = cut_lineage(det.filter_lookback(events, as_of, days, hours, sources))
     scopes = events.select("account_id").distinct()
     classes = load(spark, data_dir, "model_classes") if scorer is not None else None
     return detect(window, scopes, ["account_id"], scorer=scorer, classes=classes, model_version=model_version,

@@ -20,19 +20,17 @@ from trailsight.sources.tables import load
 EVENT_TABLE_COLUMNS = ["event_id", "event_time", "event_date", *ar.EVENT_COLUMNS[2:]]
 
 
-FILES_PER_DATE = 8
-
-
 def _dynamic_overwrite(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
-def _by_date(df: DataFrame, files_per_date: int = FILES_PER_DATE) -> DataFrame:
-    """Cluster rows by date for a date-partitioned write, spreading each date over several tasks.
+def _by_date(df: DataFrame) -> DataFrame:
+    """Cluster rows by date for a date-partitioned write.
 
-    A busy day then never lands in one task, and each task writes files of few dates.
+    A rebalance lets adaptive execution split a busy day over several tasks and merge quiet
+    days, so files are neither tiny nor one per task and date.
     """
-    return df.repartition(F.col("event_date"), F.pmod(F.xxhash64("event_id"), F.lit(files_per_date)))
+    return df.hint("rebalance", "event_date")
 
 
 def ingest_records(records: DataFrame, out: str) -> DataFrame:

@@ -14,7 +14,7 @@ from trailsight.operators import features as feat
 from trailsight.operators import reporting
 from trailsight.operators.feature_table import FEATURE_TABLE_SCHEMA, feature_table, per_event_features
 from trailsight.operators.rolling import rolling_behavior, security_label, sliding_sequences
-from trailsight.session import ensure_utc
+from trailsight.session import cut_lineage, ensure_utc
 from trailsight.sources import audit_records as ar
 from trailsight.sources.tables import load
 
@@ -25,7 +25,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ar.timed_events(records(spark, data_dir))
+    """Deduplicated events with a parsed time, materialised once in the shared folder.
+
+    Every feature and window job reads this several times (rolling windows scan it three
+    times); materialising it keeps the one full shuffle of the records (the dedup) from being
+    repeated for each scan.
+    """
+    return cut_lineage(ar.timed_events(records(spark, data_dir)))
 
 
 def scan_audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
