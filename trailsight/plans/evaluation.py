@@ -42,3 +42,85 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_threat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.user_threat_profiles(ev.labelled_decisions(*_inputs(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables stating what these queries return; the tests compare them.
+
+DECODED_SCORES_SQL = """
+WITH decoded AS (
+  SELECT h.*, CASE WHEN len(h.probs) > 0 THEN CAST(list_position(h.probs, list_max(h.probs)) - 1 AS INTEGER) END AS idx,
+         CASE WHEN len(h.probs) > 0 THEN list_max(h.probs) END AS conf
+  FROM holdout_scores h
+), named AS (
+  SELECT d.*, c.class_name FROM decoded d
+  LEFT JOIN model_classes c ON c.model_version = d.model_version AND c.class_index = d.idx
+)"""
+
+SCORE_SEQUENCES_SQL = DECODED_SCORES_SQL + """
+SELECT seq_id, model_version, idx AS predicted_index, class_name AS predicted_class, conf AS confidence FROM named"""
+
+WEIGHTED_RISK_SQL = """
+WITH cells AS (
+  SELECT seq_id, model_version, unnest(probs) AS p, unnest(generate_series(0, len(probs) - 1)) AS i
+  FROM holdout_scores WHERE probs IS NOT NULL
+), weighted AS (
+  SELECT c.seq_id, sum(c.p * CASE m.class_name WHEN 'Normal' THEN 0.0 WHEN 'Suspicious' THEN 0.3
+                                 WHEN 'Reconnaissance' THEN 0.6 WHEN 'Resource_Abuse' THEN 0.7
+                                 WHEN 'Automated_Attack' THEN 0.8 WHEN 'Privilege_Escalation' THEN 0.9 ELSE 0.5 END) AS s
+  FROM cells c LEFT JOIN model_classes m ON m.model_version = c.model_version AND m.class_index = c.i
+  GROUP BY c.seq_id
+)
+SELECT h.seq_id, least(1.0, coalesce(w.s, 0.0)) AS risk_score
+FROM holdout_scores h LEFT JOIN weighted w USING (seq_id) WHERE h.probs IS NOT NULL"""
+
+DECISIONS_SQL = DECODED_SCORES_SQL + """,
+decisions AS (
+  SELECT seq_id, model_version, split, user_name, end_time, true_label, conf AS confidence,
+         coalesce(class_name, 'Unknown_Threat') AS threat_type
+  FROM named WHERE conf IS NOT NULL
+)"""
+
+CONFUSION_MATRIX_SQL = DECISIONS_SQL + """,
+classes AS (
+  SELECT DISTINCT model_version, split, true_label AS c FROM decisions
+  UNION SELECT DISTINCT model_version, split, threat_type FROM decisions
+), counts AS (
+  SELECT model_version, split, true_label, threat_type, count(*) AS n FROM decisions GROUP BY ALL
+)
+SELECT a.model_version, a.split, a.c AS true_class, b.c AS predicted_class, coalesce(n, 0) AS rows
+FROM classes a JOIN classes b ON a.model_version = b.model_version AND a.split = b.split
+LEFT JOIN counts k ON k.model_version = a.model_version AND k.split = a.split AND k.true_label = a.c
+  AND k.threat_type = b.c"""
+
+TUNE_THRESHOLD_SQL = DECISIONS_SQL + """,
+grid AS (SELECT round(0.50 + 0.02 * i, 2) AS t FROM range(25) r(i)),
+val AS (SELECT * FROM decisions WHERE split = 'validation'),
+totals AS (
+  SELECT model_version, count(*) FILTER (WHERE true_label <> 'Normal') AS pos,
+         count(*) FILTER (WHERE true_label = 'Normal') AS neg
+  FROM val GROUP BY model_version
+), per_t AS (
+  SELECT v.model_version, g.t,
+    count(*) FILTER (WHERE v.true_label <> 'Normal' AND v.threat_type <> 'Normal' AND v.confidence > g.t) AS tp,
+    count(*) FILTER (WHERE v.true_label = 'Normal' AND v.threat_type <> 'Normal' AND v.confidence > g.t) AS fp
+  FROM val v CROSS JOIN grid g GROUP BY ALL
+), scored AS (
+  SELECT p.model_version, p.t, p.tp / o.pos AS recall, p.fp / o.neg AS fpr,
+         CASE WHEN p.tp + p.fp > 0 THEN p.tp / (p.tp + p.fp) ELSE 0.0 END AS precision, o.pos, o.neg
+  FROM per_t p JOIN totals o USING (model_version)
+  WHERE o.pos > 0 AND o.neg > 0 AND p.fp / o.neg <= 0.01
+), best AS (
+  SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY recall DESC, t) = 1
+)
+SELECT o.model_version, coalesce(b.t, 0.8) AS threshold, b.recall, b.precision, b.fpr
+FROM totals o LEFT JOIN best b USING (model_version)"""
+
+USER_THREAT_PROFILES_SQL = DECISIONS_SQL + """
+SELECT model_version, user_name, count(*) AS sequences, avg(confidence) AS mean_confidence,
+       max(confidence) AS max_confidence, count(*) FILTER (WHERE threat_type <> 'Normal') / count(*) AS threat_share,
+       list(threat_type ORDER BY end_time, seq_id) AS threat_types,
+       CASE WHEN avg(confidence) > 0.8 OR count(*) FILTER (WHERE threat_type <> 'Normal') / count(*) > 0.5 THEN 'HIGH'
+            WHEN avg(confidence) > 0.6 OR count(*) FILTER (WHERE threat_type <> 'Normal') / count(*) > 0.3 THEN 'MEDIUM'
+            ELSE 'LOW' END AS risk_level
+FROM decisions GROUP BY model_version, user_name"""

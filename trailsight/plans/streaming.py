@@ -90,3 +90,35 @@ def dedupe_stream_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "stream-dedupe")
     jobs.run_dedupe_job(spark, data_dir, out, GLOB)
     return spark.read.parquet(f"{out}/kept").select("delivery_seq", "arrival_time", "id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables stating what these queries return; the tests compare them.
+
+STREAM_INGEST_SQL = """
+SELECT delivery_seq, arrival_time, CASE WHEN detail IS NOT NULL THEN 'eventbridge' ELSE 'api' END AS source,
+       id AS envelope_id, detail,
+       CASE WHEN detail IS NULL THEN coalesce(inputs, '[0.0, 0.0, 0.0, 0.0, 0.0]') END AS inputs
+FROM stream_envelopes"""
+
+DEDUPE_STREAM_REDELIVERIES_SQL = """
+SELECT s.delivery_seq, s.arrival_time, s.id FROM stream_envelopes s
+WHERE s.id IS NULL OR NOT EXISTS (
+  SELECT 1 FROM stream_envelopes e
+  WHERE e.id = s.id AND e.delivery_seq < s.delivery_seq AND e.arrival_time >= s.arrival_time - INTERVAL 1 HOUR)"""
+
+STREAM_FEATURES_SQL = """
+WITH ev AS (
+  SELECT delivery_seq, id, detail, json_extract_string(detail, '$.eventTime') AS t,
+         json_extract_string(detail, '$.userAgent') AS agent, json_extract_string(detail, '$.eventName') AS name,
+         json_extract_string(detail, '$.userIdentity.type') AS utype
+  FROM stream_envelopes WHERE detail IS NOT NULL AND json_valid(detail) AND json_type(detail) = 'OBJECT'
+)
+SELECT delivery_seq, id AS envelope_id, [
+  CASE WHEN length(t) >= 13 AND regexp_full_match(substr(t, 12, 2), '[0-9]{2}') THEN CAST(substr(t, 12, 2) AS INTEGER) / 23.0
+       ELSE 0.0 END,
+  CASE WHEN starts_with(lower(agent), 'signin') OR contains(lower(agent), 'console') THEN 1.0 ELSE 0.0 END,
+  (CAST(('0x' || substr(md5(coalesce(name, '')), 1, 8)) AS UBIGINT) % 10) / 10.0,
+  CASE WHEN utype = 'IAMUser' THEN 1.0 ELSE 0.0 END,
+  0.0] AS features
+FROM ev"""

@@ -195,3 +195,11 @@ def model_bundle_io(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "bundle")
     tr.save_bundle(path, load(spark, data_dir, "model_classes"))
     return tr.load_bundle_classes(spark, path).select(*tr.BUNDLE_CLASSES.fieldNames())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables stating what this query returns; the tests compare it.
+
+MODEL_BUNDLE_IO_SQL = """
+SELECT model_version, class_index, class_name, coalesce(threshold, 0.88) AS threshold, feature_layout
+FROM model_classes"""

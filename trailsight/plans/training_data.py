@@ -217,3 +217,205 @@ def results_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     features = build_feature_table(spark, data_dir)
     return publish_summaries(features, output_dir(spark, "summary"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) that states what
+# the record-based queries return. The test suite runs each one and compares it with the job.
+
+EVENT_TIME_SQL = r"""CASE
+  WHEN regexp_full_match(eventTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+    THEN try_cast(eventTime AS TIMESTAMPTZ)
+  WHEN regexp_full_match(eventTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+    THEN try_cast(eventTime || 'Z' AS TIMESTAMPTZ)
+END"""
+
+LABELLED_EVENTS_SQL = f"""
+WITH recs AS (
+  SELECT *, {EVENT_TIME_SQL} AS event_time FROM trail_records WHERE eventID IS NOT NULL
+), dedup AS (
+  SELECT * FROM recs QUALIFY row_number() OVER (PARTITION BY eventID ORDER BY log_file DESC) = 1
+), timed AS (
+  SELECT eventID AS event_id, event_time, eventName AS event_name, eventSource AS event_source,
+         awsRegion AS region, errorCode AS error_code, userAgent AS user_agent,
+         CASE WHEN errorCode IS NULL THEN 0 ELSE 1 END AS is_error,
+         coalesce(userIdentity.userName, 'Unknown') AS user_name,
+         hour(event_time AT TIME ZONE 'UTC') AS hour,
+         isodow(event_time AT TIME ZONE 'UTC') - 1 AS day_of_week,
+         CASE WHEN regexp_matches(lower(eventName), 'describe|list|get') THEN 1 ELSE 0 END AS is_read_operation,
+         CASE WHEN regexp_matches(lower(eventName), 'create|delete|put|update|modify') THEN 1 ELSE 0 END
+           AS is_write_operation,
+         CASE WHEN regexp_matches(lower(eventName), 'assumerole|runinstances|createuser|attachpolicy') THEN 1 ELSE 0 END
+           AS is_high_risk_operation
+  FROM dedup WHERE event_time IS NOT NULL
+), rolled AS (
+  SELECT *,
+    CAST(row_number() OVER (PARTITION BY user_name ORDER BY event_time, event_id) - 1 AS INTEGER) AS event_index,
+    CAST(count(*) OVER w AS INTEGER) AS window_size,
+    avg(is_error) OVER w AS error_rate,
+    CAST(count(DISTINCT region) OVER w AS INTEGER) AS unique_regions,
+    CAST(count(DISTINCT event_source) OVER w AS INTEGER) AS unique_services,
+    CAST(count(DISTINCT event_name) OVER w AS INTEGER) AS unique_operations,
+    sum(is_read_operation) OVER w / greatest(1, sum(is_write_operation) OVER w) AS read_write_ratio,
+    CAST(sum(is_high_risk_operation) OVER w AS INTEGER) AS high_risk_count,
+    (epoch_us(event_time) - min(epoch_us(event_time)) OVER w) / 60000000.0 AS time_span_minutes
+  FROM timed
+  WINDOW w AS (PARTITION BY user_name ORDER BY event_time, event_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+), labelled AS (
+  SELECT *, CAST(day_of_week >= 5 AS INTEGER) AS is_weekend,
+    CAST(hour BETWEEN 9 AND 17 AS INTEGER) AS is_business_hours,
+    window_size / greatest(1.0, time_span_minutes) AS events_per_minute,
+    CASE
+      WHEN window_size / greatest(1.0, time_span_minutes) > 10 THEN 'Automated_Attack'
+      WHEN contains(event_name, 'RunInstances')
+           AND (contains(error_code, 'InstanceLimitExceeded') OR contains(error_code, 'Unsupported'))
+        THEN 'Resource_Abuse'
+      WHEN high_risk_count > 0 AND is_error = 1 THEN 'Privilege_Escalation'
+      WHEN unique_regions > 3 AND time_span_minutes < 30 THEN 'Reconnaissance'
+      WHEN error_rate > 0.7 THEN 'Suspicious'
+      ELSE 'Normal'
+    END AS security_label
+  FROM rolled
+)"""
+
+ROLLING_BEHAVIOR_SQL = LABELLED_EVENTS_SQL + """
+SELECT event_id, user_name, event_time, event_index, window_size, error_rate, unique_regions, unique_services,
+       unique_operations, read_write_ratio, high_risk_count, time_span_minutes, events_per_minute
+FROM labelled"""
+
+LABEL_EVENTS_SQL = LABELLED_EVENTS_SQL + "\nSELECT event_id, user_name, security_label FROM labelled"
+
+TIME_FEATURES_SQL = LABELLED_EVENTS_SQL + """
+SELECT event_id, hour, day_of_week, is_weekend, is_business_hours FROM labelled"""
+
+OPERATION_FEATURES_SQL = LABELLED_EVENTS_SQL + """
+SELECT event_id, is_read_operation, is_write_operation, is_high_risk_operation FROM labelled"""
+
+AGENT_FEATURES_SQL = LABELLED_EVENTS_SQL + """
+SELECT event_id,
+  CASE WHEN user_agent IS NULL THEN 'Unknown' WHEN contains(lower(user_agent), 'boto') THEN 'Boto_SDK'
+       WHEN contains(lower(user_agent), 'aws-cli') THEN 'AWS_CLI' WHEN contains(lower(user_agent), 'terraform') THEN 'Terraform'
+       WHEN contains(lower(user_agent), 'console') THEN 'AWS_Console' ELSE 'Other' END AS user_agent_category,
+  CASE WHEN contains(lower(user_agent), 'boto') OR contains(lower(user_agent), 'aws-cli')
+         OR contains(lower(user_agent), 'terraform') THEN 1 ELSE 0 END AS is_automated
+FROM labelled"""
+
+LABEL_DISTRIBUTION_SQL = LABELLED_EVENTS_SQL + """
+SELECT security_label, count(*) AS events, 100.0 * count(*) / sum(count(*)) OVER () AS percentage
+FROM labelled GROUP BY security_label"""
+
+USER_RISK_SQL = LABELLED_EVENTS_SQL + """
+SELECT user_name, count(*) FILTER (WHERE security_label <> 'Normal') AS threat_count,
+       sum(is_error) AS error_count, avg(error_rate) AS avg_error_rate
+FROM labelled GROUP BY user_name"""
+
+TOP_RISK_USERS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY threat_count DESC, user_name) AS INTEGER) AS rank, *
+  FROM ({USER_RISK_SQL}) u
+) WHERE rank <= 10"""
+
+HOURLY_THREATS_SQL = LABELLED_EVENTS_SQL + """
+SELECT hour, count(*) AS threats FROM labelled WHERE security_label <> 'Normal' GROUP BY hour"""
+
+PEAK_THREAT_HOUR_SQL = f"SELECT * FROM ({HOURLY_THREATS_SQL}) h ORDER BY threats DESC, hour LIMIT 1"
+
+WEEKEND_THREATS_SQL = LABELLED_EVENTS_SQL + """
+SELECT count(*) FILTER (WHERE is_weekend = 1) AS weekend_threats, count(*) FILTER (WHERE is_weekend = 0) AS weekday_threats
+FROM labelled WHERE security_label <> 'Normal'"""
+
+TOP_THREAT_REGIONS_SQL = LABELLED_EVENTS_SQL + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, region) AS INTEGER) AS rank, region, count(*) AS threats
+  FROM labelled WHERE security_label <> 'Normal' AND region IS NOT NULL GROUP BY region
+) WHERE rank <= 5"""
+
+OPERATION_MIX_SQL = LABELLED_EVENTS_SQL + """
+SELECT is_read_operation, is_write_operation, is_high_risk_operation, count(*) AS events
+FROM labelled GROUP BY ALL"""
+
+LABEL_CROSSTABS_SQL = LABELLED_EVENTS_SQL + """,
+long AS (
+  SELECT 'is_weekend' AS dimension, is_weekend AS flag_value, security_label FROM labelled
+  UNION ALL SELECT 'is_business_hours', is_business_hours, security_label FROM labelled
+), vals AS (SELECT DISTINCT dimension, flag_value FROM long),
+labels AS (SELECT DISTINCT security_label FROM labelled),
+counts AS (SELECT dimension, flag_value, security_label, count(*) AS n FROM long GROUP BY ALL)
+SELECT v.dimension, v.flag_value, l.security_label, coalesce(c.n, 0) AS events
+FROM vals v JOIN labels l ON true
+LEFT JOIN counts c ON c.dimension = v.dimension AND c.flag_value = v.flag_value AND c.security_label = l.security_label"""
+
+EXECUTIVE_SUMMARY_SQL = LABELLED_EVENTS_SQL + """,
+per_user AS (
+  SELECT user_name, count(*) FILTER (WHERE security_label <> 'Normal') AS threats, max(error_rate) AS err_max
+  FROM labelled GROUP BY user_name
+)
+SELECT (SELECT count(*) FROM labelled) AS total_events,
+       (SELECT count(*) FROM labelled WHERE security_label <> 'Normal') AS threat_events,
+       CASE WHEN (SELECT count(*) FROM labelled) > 0
+            THEN 100.0 * (SELECT count(*) FROM labelled WHERE security_label <> 'Normal') / (SELECT count(*) FROM labelled)
+            ELSE 0.0 END AS threat_percentage,
+       (SELECT count(*) FROM per_user) AS distinct_users,
+       (SELECT count(*) FROM per_user WHERE threats > 10) AS users_over_10_threats,
+       (SELECT avg(error_rate) FROM labelled) AS mean_error_rate,
+       (SELECT count(*) FROM per_user WHERE err_max > 0.5) AS users_high_error"""
+
+FEATURE_HISTOGRAMS_SQL = LABELLED_EVENTS_SQL + """,
+long AS (
+  SELECT 'error_rate' AS feature, error_rate AS v FROM labelled WHERE error_rate IS NOT NULL
+  UNION ALL SELECT 'events_per_minute', events_per_minute FROM labelled WHERE events_per_minute IS NOT NULL
+), stats AS (
+  SELECT feature, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+  FROM long GROUP BY feature
+), binned AS (
+  SELECT l.feature, s.lo, (s.hi - s.lo) / 30 AS w, l.v, floor((l.v - s.lo) / ((s.hi - s.lo) / 30)) AS b0
+  FROM long l JOIN stats s USING (feature)
+), counts AS (
+  SELECT feature, CAST(least(greatest(
+           CASE WHEN v < lo + b0 * w THEN b0 - 1 WHEN v >= lo + (b0 + 1) * w THEN b0 + 1 ELSE b0 END, 0), 29) AS INTEGER) AS bin,
+         count(*) AS n
+  FROM binned GROUP BY ALL
+)
+SELECT s.feature, CAST(g.bin AS INTEGER) AS bin, s.lo + g.bin * ((s.hi - s.lo) / 30) AS lower,
+       s.lo + (g.bin + 1) * ((s.hi - s.lo) / 30) AS upper, coalesce(c.n, 0) AS count
+FROM stats s CROSS JOIN range(30) g(bin) LEFT JOIN counts c ON c.feature = s.feature AND c.bin = g.bin"""
+
+MONTHLY_LABEL_TREND_SQL = LABELLED_EVENTS_SQL + """
+SELECT month, security_label, count(*) AS events, count(*) / sum(count(*)) OVER (PARTITION BY month) AS month_share
+FROM (SELECT CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS month, security_label FROM labelled)
+GROUP BY month, security_label"""
+
+SLIDING_SEQUENCES_SQL = LABELLED_EVENTS_SQL + """
+SELECT user_name, end_event_id, end_time, event_ids, label FROM (
+  SELECT user_name, event_id AS end_event_id, event_time AS end_time, security_label AS label, event_index,
+         list(event_id) OVER (PARTITION BY user_name ORDER BY event_time, event_id
+                              ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS event_ids
+  FROM labelled
+) WHERE event_index >= 19"""
+
+SEQUENCE_DISTRIBUTION_SQL = LABELLED_EVENTS_SQL + """
+SELECT security_label AS label, count(*) AS sequences, 100.0 * count(*) / sum(count(*)) OVER () AS percentage,
+       sum(count(*)) OVER () AS total_sequences, 20 AS seq_len, 20 AS n_features
+FROM labelled WHERE event_index >= 19 GROUP BY security_label"""
+
+SCAN_AUDIT_LOGS_SQL = f"""
+SELECT log_file, eventID AS event_id, t AS event_time,
+       CASE WHEN t IS NULL THEN 'bad_time' WHEN eventName IS NULL THEN 'missing_name'
+            WHEN eventSource IS NULL THEN 'missing_source' END IS NULL AS record_ok,
+       CASE WHEN t IS NULL THEN 'bad_time' WHEN eventName IS NULL THEN 'missing_name'
+            WHEN eventSource IS NULL THEN 'missing_source' END AS problem
+FROM (SELECT *, {EVENT_TIME_SQL} AS t FROM trail_records)"""
+
+UNION_LOG_FILES_SQL = f"""
+SELECT eventID AS event_id, log_file AS source_file, t AS event_time, CAST(year(t AT TIME ZONE 'UTC') AS INTEGER) AS file_year
+FROM (SELECT *, {EVENT_TIME_SQL} AS t FROM trail_records)"""
+
+DATASET_PROFILE_SQL = f"""
+WITH u AS ({UNION_LOG_FILES_SQL})
+SELECT 'file' AS level, source_file AS group_value, count(*) AS events, min(event_time) AS first_time,
+       max(event_time) AS last_time FROM u GROUP BY source_file
+UNION ALL
+SELECT 'year', CAST(file_year AS VARCHAR), count(*), min(event_time), max(event_time) FROM u GROUP BY file_year
+UNION ALL
+SELECT 'all', NULL, count(*), min(event_time), max(event_time) FROM u"""
