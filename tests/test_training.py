@@ -85,3 +85,10 @@ def test_linear_scorer_is_reproducible(spark):
     a = LinearSoftmaxScorer.seeded(6).score(df).first().probs
     b = LinearSoftmaxScorer.seeded(6).score(df.repartition(3)).first().probs
     assert a == b and abs(sum(a) - 1) < 1e-12
+
+
+def test_stratified_training_beats_majority(spark, mid_dir):
+    rows = {r.class_name: r for r in tp.train_stratified_model(spark, mid_dir).collect()}
+    support = {k: v.support for k, v in rows.items() if k != "accuracy"}
+    majority = max(support.values()) / sum(support.values())
+    assert rows["accuracy"].precision >= majority

@@ -115,14 +115,15 @@ def sequence_store_io(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_sequences(seqs, fresh_dir(spark, "sequences")).select(*SEQUENCE_SCHEMA.fieldNames())
 
 
-def _train(spark: SparkSession, data_dir: str, split_fn, max_rounds: int, run_name: str):
+def _train(spark: SparkSession, data_dir: str, split_fn, max_rounds: int, run_name: str, iters_per_round: int = 2):
     ensure_utc(spark)
     seqs, classes, fitted = build_training_sequences(feature_snapshot(spark, data_dir))
     stored = write_sequences(seqs, fresh_dir(spark, f"{run_name}-sequences"))
     split = cut_lineage(split_fn(stored))
     run_dir = fresh_dir(spark, run_name)
     model, state = tr.train_classifier(split.where(F.col("split") == "train"), split.where(F.col("split") == "validation"),
-                                       len(classes), run_dir, max_rounds=max_rounds)
+                                       len(classes), run_dir, max_rounds=max_rounds,
+                                       iters_per_round=iters_per_round)
     return split, classes, fitted, model, state, run_dir
 
 
@@ -149,10 +150,12 @@ def _class_table(spark: SparkSession, classes: list[str], model_version: str, th
         [(model_version, i, c, threshold, layout) for i, c in enumerate(classes)], tr.BUNDLE_CLASSES)
 
 
-def train_stratified_model(spark: SparkSession, data_dir: str, max_rounds: int = 3) -> DataFrame:
-    """Quick training: 70/15/15 per-label split, a few rounds, per-class figures on test."""
+def train_stratified_model(spark: SparkSession, data_dir: str, max_rounds: int = 3,
+                           iters_per_round: int = 25) -> DataFrame:
+    """Quick training: 70/15/15 per-label split, a few long rounds, per-class figures on test."""
     split, classes, fitted, model, state, run_dir = _train(
-        spark, data_dir, lambda s: prep.stratified_split(s, label="label_name"), max_rounds, "stratified")
+        spark, data_dir, lambda s: prep.stratified_split(s, label="label_name"), max_rounds, "stratified",
+        iters_per_round)
     version = "stratified-" + run_dir.rsplit("-", 1)[-1]
     class_table = _class_table(spark, classes, version, None, "training")
     tr.save_bundle(f"{run_dir}/bundle", class_table, model, {**fitted, "history": state["history"]})
