@@ -112,7 +112,8 @@ WITH ev AS (
   SELECT delivery_seq, id, detail, json_extract_string(detail, '$.eventTime') AS t,
          json_extract_string(detail, '$.userAgent') AS agent, json_extract_string(detail, '$.eventName') AS name,
          json_extract_string(detail, '$.userIdentity.type') AS utype
-  FROM stream_envelopes WHERE detail IS NOT NULL AND json_valid(detail) AND json_type(detail) = 'OBJECT'
+  FROM stream_envelopes
+  WHERE CASE WHEN json_valid(detail) THEN json_type(detail) = 'OBJECT' ELSE false END
 )
 SELECT delivery_seq, id AS envelope_id, [
   CASE WHEN length(t) >= 13 AND regexp_full_match(substr(t, 12, 2), '[0-9]{2}') THEN CAST(substr(t, 12, 2) AS INTEGER) / 23.0
