@@ -16,7 +16,7 @@ from trailsight.functions.timeparse import parse_iso_instant
 from trailsight.operators import detection as det
 from trailsight.operators.verdicts import Detection
 from trailsight.plans.detection import DEFAULT_AS_OF, run_detection
-from trailsight.session import output_dir
+from trailsight.session import job_dir
 from trailsight.sources.reports import CATEGORIES, REPORT_SCHEMA
 
 ARCHIVE_COLUMNS = [
@@ -149,7 +149,7 @@ def detector_job(spark: SparkSession, data_dir: str, out: str | None = None, as_
                  days: float = rules.DEFAULT_LOOKBACK_DAYS, sources: list[str] | None = None, scorer=None):
     """Run the detector, store reports and archive; returns (verdicts, out, run_id)."""
     sources = sources or rules.DEFAULT_SOURCES
-    out = out or output_dir(spark, "detector")
+    out = out or job_dir(spark, "detector", data_dir)
     d = run_detection(spark, data_dir, as_of=as_of, days=days, sources=sources, scorer=scorer)
     run_id = store_run(d, out, as_of, days, sources)
     return d.verdicts, out, run_id

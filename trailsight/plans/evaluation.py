@@ -124,3 +124,33 @@ SELECT model_version, user_name, count(*) AS sequences, avg(confidence) AS mean_
             WHEN avg(confidence) > 0.6 OR count(*) FILTER (WHERE threat_type <> 'Normal') / count(*) > 0.3 THEN 'MEDIUM'
             ELSE 'LOW' END AS risk_level
 FROM decisions GROUP BY model_version, user_name"""
+
+CLASSIFICATION_REPORT_SQL = CONFUSION_MATRIX_SQL.replace(
+    "\nSELECT a.model_version, a.split, a.c AS true_class, b.c AS predicted_class, coalesce(n, 0) AS rows",
+    ", grid AS (\nSELECT a.model_version, a.split, a.c AS true_class, b.c AS predicted_class, coalesce(n, 0) AS rows",
+) + """),
+per_class AS (
+  SELECT t.model_version, t.split, t.class_name, t.tp, t.support, p.predicted,
+    CASE WHEN p.predicted > 0 THEN t.tp / p.predicted ELSE 0.0 END AS precision,
+    CASE WHEN t.support > 0 THEN t.tp / t.support ELSE 0.0 END AS recall
+  FROM (SELECT model_version, split, true_class AS class_name,
+               sum(CASE WHEN true_class = predicted_class THEN rows ELSE 0 END) AS tp, sum(rows) AS support
+        FROM grid GROUP BY ALL) t
+  JOIN (SELECT model_version, split, predicted_class AS class_name, sum(rows) AS predicted FROM grid GROUP BY ALL) p
+    USING (model_version, split, class_name)
+),
+with_f1 AS (
+  SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+  FROM per_class
+),
+totals AS (
+  SELECT model_version, split, sum(support) AS n, sum(tp) / sum(support) AS acc,
+    avg(precision) AS mp, avg(recall) AS mr, avg(f1) AS mf,
+    sum(precision * support) / sum(support) AS wp, sum(recall * support) / sum(support) AS wr,
+    sum(f1 * support) / sum(support) AS wf
+  FROM with_f1 GROUP BY ALL
+)
+SELECT model_version, split, class_name, precision, recall, f1, CAST(support AS BIGINT) AS support FROM with_f1
+UNION ALL SELECT model_version, split, 'accuracy', acc, acc, acc, CAST(n AS BIGINT) FROM totals
+UNION ALL SELECT model_version, split, 'macro avg', mp, mr, mf, CAST(n AS BIGINT) FROM totals
+UNION ALL SELECT model_version, split, 'weighted avg', wp, wr, wf, CAST(n AS BIGINT) FROM totals"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailsight.functions.timeparse import parse_event_time
 from trailsight.operators.feature_table import FEATURE_TABLE_SCHEMA, feature_table
-from trailsight.session import cut_lineage, ensure_utc, output_dir
+from trailsight.session import cut_lineage, ensure_utc, job_dir
 from trailsight.sources import audit_records as ar
 from trailsight.sources import lookup
 from trailsight.sources.tables import load
@@ -59,7 +59,7 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_trail_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ingest job: records to the normalized, date-partitioned event table."""
-    return ingest_records(load(spark, data_dir, "trail_records"), output_dir(spark, "ingest"))
+    return ingest_records(load(spark, data_dir, "trail_records"), job_dir(spark, "ingest", data_dir))
 
 
 def publish_feature_table(events: DataFrame, out: str) -> DataFrame:
@@ -72,7 +72,7 @@ def publish_feature_table(events: DataFrame, out: str) -> DataFrame:
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then build and publish the labelled feature table from the event table."""
     events = ingest_trail_logs(spark, data_dir)
-    return publish_feature_table(events, output_dir(spark, "features"))
+    return publish_feature_table(events, job_dir(spark, "features", data_dir))
 
 
 UPSERT_COLUMNS = [
@@ -130,7 +130,23 @@ def upsert_into_event_table(spark: SparkSession, table_path: str, lookup_events:
 
 def upsert_lookup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the records, then merge the exported lookup events into the event table."""
-    out = output_dir(spark, "ingest")
+    out = job_dir(spark, "ingest", data_dir)
     ingest_records(load(spark, data_dir, "trail_records"), out)
     pages = lookup.scan_lookup_events(load(spark, data_dir, "lookup_pages"))
     return upsert_into_event_table(spark, f"{out}/events", pages).select(*UPSERT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables stating what the ingest job publishes; the tests compare it.
+
+def _ingest_sql() -> str:
+    from trailsight.plans.training_data import NORMALIZE_EVENTS_SQL
+
+    return f"""
+SELECT event_id, event_time, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, event_name, event_source,
+       event_type, region, source_ip, user_agent, error_code, error_message, outcome, is_error, account_id, user_type,
+       user_name, session_mfa, session_issuer_type, from_console, request_json, response_json, resources
+FROM ({NORMALIZE_EVENTS_SQL}) WHERE event_time IS NOT NULL"""
+
+
+INGEST_TRAIL_LOGS_SQL = _ingest_sql()

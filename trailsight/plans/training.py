@@ -16,7 +16,7 @@ from trailsight.ml.scorers import MlpScorer
 from trailsight.operators import evaluation as ev
 from trailsight.operators.rolling import sliding_sequences
 from trailsight.plans.training_data import feature_rows
-from trailsight.session import cut_lineage, ensure_utc, fresh_dir, output_dir
+from trailsight.session import cut_lineage, ensure_utc, fresh_dir, job_dir
 from trailsight.sources import audit_records as ar
 from trailsight.sources.tables import load
 
@@ -169,7 +169,7 @@ def train_stratified_model(spark: SparkSession, data_dir: str, max_rounds: int =
 def train_production_model(spark: SparkSession, data_dir: str, max_rounds: int = 50) -> DataFrame:
     """Whole training job: profile, features, sequences, yearly split, training, tuning, bundle."""
     ensure_utc(spark)
-    out = output_dir(spark, "production")
+    out = job_dir(spark, "production", data_dir)
     ar.dataset_profile(ar.union_log_files(load(spark, data_dir, "trail_records"))) \
         .write.mode("overwrite").parquet(f"{out}/dataset_profile")
     split, classes, fitted, model, state, run_dir = _train(

@@ -213,10 +213,10 @@ def publish_summaries(features: DataFrame, out: str) -> DataFrame:
 
 def results_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole summary job over the published feature table; returns the executive summary row."""
-    from trailsight.session import output_dir
+    from trailsight.session import job_dir
 
     features = build_feature_table(spark, data_dir)
-    return publish_summaries(features, output_dir(spark, "summary"))
+    return publish_summaries(features, job_dir(spark, "summary", data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -419,3 +419,22 @@ UNION ALL
 SELECT 'year', CAST(file_year AS VARCHAR), count(*), min(event_time), max(event_time) FROM u GROUP BY file_year
 UNION ALL
 SELECT 'all', NULL, count(*), min(event_time), max(event_time) FROM u"""
+
+NORMALIZE_EVENTS_SQL = f"""
+SELECT event_id, event_time, event_name, event_source, event_type, region, source_ip, user_agent, error_code,
+       error_message, outcome, is_error, account_id, user_type, user_name, session_mfa, session_issuer_type, from_console,
+       request_json, response_json, resources
+FROM (
+  SELECT eventID AS event_id, {EVENT_TIME_SQL} AS event_time, eventName AS event_name, eventSource AS event_source,
+    eventType AS event_type, awsRegion AS region, sourceIPAddress AS source_ip, userAgent AS user_agent,
+    errorCode AS error_code, errorMessage AS error_message, coalesce(errorCode, 'Success') AS outcome,
+    CASE WHEN errorCode IS NULL THEN 0 ELSE 1 END AS is_error,
+    coalesce(userIdentity.accountId, 'Unknown') AS account_id, coalesce(userIdentity.type, 'Unknown') AS user_type,
+    coalesce(userIdentity.userName, 'Unknown') AS user_name,
+    coalesce(userIdentity.sessionContext.attributes.mfaAuthenticated = 'true', false) AS session_mfa,
+    userIdentity.sessionContext.sessionIssuer.type AS session_issuer_type,
+    coalesce(sessionCredentialFromConsole = 'true', false) AS from_console,
+    requestParameters AS request_json, responseElements AS response_json, resources, log_file
+  FROM trail_records WHERE eventID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY eventID ORDER BY log_file DESC) = 1
+)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -59,6 +60,16 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The stable location of one job's tables for one input folder.
+
+    Reruns on the same input land in the same place (and replace what they wrote before);
+    different inputs never share tables.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_dir(spark, job, key)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared folder."""
     return output_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
