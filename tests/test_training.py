@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailsight.ml import preparation as prep
 from trailsight.ml import training as tr
-from trailsight.ml.scorers import LinearSoftmaxScorer
+from trailsight.ml.scorers import LinearSoftmaxScorer, MlpScorer
 from trailsight.plans import training as tp
 from trailsight.plans import training_data as td
 
@@ -92,3 +92,56 @@ def test_stratified_training_beats_majority(spark, mid_dir):
     support = {k: v.support for k, v in rows.items() if k != "accuracy"}
     majority = max(support.values()) / sum(support.values())
     assert rows["accuracy"].precision >= majority
+
+
+def _toy_sequences(spark, n=200):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(n):
+        label = i % 3
+        m = [[rng.random() * 0.1 for _ in range(20)] for _ in range(20)]
+        m[0][label] += 1.0
+        rows.append((f"s{i}", m, label))
+    return spark.createDataFrame(rows, "end_event_id string, features array<array<float>>, label int")
+
+
+def test_bundle_model_reload_gives_identical_probabilities(spark, tmp_path):
+    seqs = _toy_sequences(spark)
+    model, state = tr.train_classifier(seqs, seqs, 3, str(tmp_path / "run"), max_rounds=3, iters_per_round=5)
+    classes = spark.createDataFrame([("toy", i, c, 0.7, "training") for i, c in enumerate("abc")], tr.BUNDLE_CLASSES)
+    path = str(tmp_path / "bundle")
+    tr.save_bundle(path, classes, model, {"history": state["history"]})
+    reloaded = tr.scorer_from_bundle(spark, path, "toy", "training")
+    before = {r.end_event_id: r.probs for r in MlpScorer(model).score(seqs, "features").collect()}
+    after = {r.end_event_id: r.probs for r in reloaded.score(seqs, "features").collect()}
+    assert before == after
+    assert len(state["history"]) == 3
+    with pytest.raises(tr.LayoutMismatch):
+        tr.scorer_from_bundle(spark, path, "toy", "detector")
+
+
+def test_training_resumes_from_last_completed_round(spark, tmp_path):
+    seqs = _toy_sequences(spark, 90)
+    run = str(tmp_path / "resume")
+    _, first = tr.train_classifier(seqs, seqs, 3, run, max_rounds=2, iters_per_round=3)
+    _, resumed = tr.train_classifier(seqs, seqs, 3, run, max_rounds=4, iters_per_round=3)
+    assert resumed["history"][:2] == first["history"] and resumed["completed"] == 4
+
+
+def test_batch_function_scorer(spark):
+    import numpy as np
+
+    from trailsight.ml.scorers import BatchFunctionScorer
+
+    def make_predict():
+        def predict(x):
+            s = x.reshape(len(x), -1).sum(axis=1, keepdims=True)
+            return np.hstack([1 / (1 + np.exp(-s)), 1 - 1 / (1 + np.exp(-s))])
+        return predict
+
+    m = [[0.01] * 20 for _ in range(20)]
+    df = spark.createDataFrame([(m,), ([[0.0] * 20],)], "matrix array<array<double>>")
+    got = [r.probs for r in BatchFunctionScorer(make_predict, "detector").score(df).collect()]
+    assert abs(got[0][0] - 1 / (1 + np.exp(-4.0))) < 1e-9 and abs(got[1][0] - 0.5) < 1e-12

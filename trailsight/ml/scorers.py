@@ -87,6 +87,34 @@ class MlpScorer:
         return out.drop(*extra)
 
 
+class BatchFunctionScorer:
+    """Any batch predictor supplied as a factory, run with Spark's ``predict_batch_udf``.
+
+    ``make_predict`` is called once per Python worker and returns a function from a NumPy array
+    of shape (batch, 20, 20) to probabilities of shape (batch, classes), for example a loaded
+    recurrent model. Inputs arrive in Arrow batches of ``batch_size`` rows.
+    """
+
+    def __init__(self, make_predict, layout: str, batch_size: int = 256):
+        self.make_predict = make_predict
+        self.layout = layout
+        self.batch_size = batch_size
+
+    def score(self, df: DataFrame, matrix_col: str = "matrix", out_col: str = "probs") -> DataFrame:
+        from pyspark.ml.functions import predict_batch_udf
+        from pyspark.sql.types import ArrayType, DoubleType
+
+        cells = rules.SEQUENCE_LENGTH * rules.N_FEATURES
+        predict = predict_batch_udf(self.make_predict, return_type=ArrayType(DoubleType()),
+                                    batch_size=self.batch_size, input_tensor_shapes=[[rules.SEQUENCE_LENGTH,
+                                                                                      rules.N_FEATURES]])
+        flat = F.flatten(F.col(matrix_col)).cast("array<double>")
+        # A batch needs fixed-size rows: short inputs are zero-padded, long ones cut.
+        sized = F.slice(F.concat(F.coalesce(flat, F.array().cast("array<double>")),
+                                 F.array_repeat(F.lit(0.0), cells)), 1, cells)
+        return df.withColumn(out_col, predict(sized))
+
+
 def argmax_columns(probs: Column) -> tuple[Column, Column]:
     """Zero-based index of the first maximum and the maximum of a probability array."""
     mx = F.array_max(probs)

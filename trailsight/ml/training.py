@@ -186,3 +186,17 @@ def load_bundle_model(path: str) -> PipelineModel:
 def load_bundle_metadata(spark: SparkSession, path: str) -> dict:
     return json.loads("".join(r.value for r in spark.read.text(f"{path}/metadata").collect()))
 
+
+
+def scorer_from_bundle(spark: SparkSession, path: str, model_version: str, expected_layout: str):
+    """A scorer for a stored bundle's model, after checking it was trained on ``expected_layout``.
+
+    Raises :class:`LayoutMismatch` instead of scoring inputs laid out differently.
+    """
+    from trailsight.ml.scorers import MlpScorer
+
+    classes = load_bundle_classes(spark, path).where(F.col("model_version") == model_version)
+    layouts = {r.feature_layout for r in classes.select("feature_layout").distinct().collect()}
+    if layouts != {expected_layout}:
+        raise LayoutMismatch(f"model {model_version} was trained on {sorted(layouts)}, not {expected_layout!r}")
+    return MlpScorer(load_bundle_model(path), layout=expected_layout)
