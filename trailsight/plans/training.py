@@ -162,8 +162,8 @@ def train_stratified_model(spark: SparkSession, data_dir: str, max_rounds: int =
     decisions = ev.labelled_decisions(_test_decisions(model, split.where(F.col("split") == "test"), classes, version),
                                       class_table)
     report = ev.classification_report(decisions)
-    return report.where(F.col("class_name").isin(*classes, "accuracy")).select(
-        "class_name", "precision", "recall", "f1", "support")
+    in_test = (F.col("class_name") == "accuracy") | (F.col("class_name").isin(*classes) & (F.col("support") > 0))
+    return report.where(in_test).select("class_name", "precision", "recall", "f1", "support")
 
 
 def train_production_model(spark: SparkSession, data_dir: str, max_rounds: int = 50) -> DataFrame:
