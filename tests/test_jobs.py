@@ -10,11 +10,10 @@ def _rows(df):
 
 
 def test_upsert_is_idempotent_and_keyed(spark, small_dir):
-    first = ingest.upsert_lookup_events(spark, small_dir)
-    n = first.count()
-    assert first.select("event_id").distinct().count() == n
-    again = ingest.upsert_lookup_events(spark, small_dir)
-    assert _rows(first) == _rows(again)
+    first = _rows(ingest.upsert_lookup_events(spark, small_dir))
+    assert len(first) == len({r[0] for r in first})
+    again = _rows(ingest.upsert_lookup_events(spark, small_dir))
+    assert first == again
 
 
 def test_ingest_rerun_gives_same_table(spark, small_dir):
