@@ -505,3 +505,33 @@ SELECT a.account_id, coalesce(l.threat_type, 'Normal') AS threat_type, coalesce(
   coalesce(l.total_events, 0) AS total_events, coalesce(l.total_malicious, 0) AS total_malicious,
   CASE WHEN l.account_id IS NULL THEN 'No events found' END AS reason
 FROM (SELECT DISTINCT account_id FROM detector) a LEFT JOIN leveled l USING (account_id)"""
+
+# The back-fill states the same per-scope rules with the scope (analysis day, account) encoded as
+# one key, so the detector statements above apply unchanged.
+_LOOKBACK_CTE = """lookback AS (
+  SELECT * FROM detector
+  WHERE event_time >= TIMESTAMPTZ '2020-12-25 00:00:00+00' AND event_time < TIMESTAMPTZ '2021-01-01 00:00:00+00'
+    AND event_source IN ('iam.amazonaws.com', 'sts.amazonaws.com', 'ec2.amazonaws.com')
+)"""
+_BACKFILL_LOOKBACK_CTE = """lookback AS (
+  SELECT * REPLACE (strftime(as_of AT TIME ZONE 'UTC', '%Y-%m-%d') || '|' || account_id AS account_id)
+  FROM (
+    SELECT d.*, date_trunc('day', d.event_time) + to_days(CAST(k AS INTEGER)) AS as_of
+    FROM detector d, range(1, 8) r(k)
+    WHERE d.event_source IN ('iam.amazonaws.com', 'sts.amazonaws.com', 'ec2.amazonaws.com')
+  )
+  WHERE as_of >= TIMESTAMPTZ '2020-11-08 00:00:00+00' AND as_of <= TIMESTAMPTZ '2021-01-01 00:00:00+00'
+)"""
+
+DETECT_THREATS_BACKFILL_SQL = RULE_MATRIX_CTE_SQL.replace(_LOOKBACK_CTE, _BACKFILL_LOOKBACK_CTE) + """,
+scopes AS (
+  SELECT day AS as_of, a.account_id, strftime(day AT TIME ZONE 'UTC', '%Y-%m-%d') || '|' || a.account_id AS scope_key
+  FROM (SELECT DISTINCT account_id FROM detector) a,
+       range(TIMESTAMPTZ '2020-11-08 00:00:00+00', TIMESTAMPTZ '2021-01-02 00:00:00+00', INTERVAL 1 DAY) g(day)
+)
+SELECT s.as_of, s.account_id, coalesce(l.threat_type, 'Normal') AS threat_type,
+  CAST(round(CAST(coalesce(l.confidence, 0.5) AS DECIMAL(38, 18)), 3) AS DOUBLE) AS confidence,
+  coalesce(l.is_threat, false) AS is_threat, coalesce(l.risk_level, 'LOW') AS risk_level,
+  CASE WHEN l.account_id IS NULL THEN 'default' ELSE 'rules' END AS prediction_method,
+  coalesce(l.total_events, 0) AS total_events, coalesce(l.total_malicious, 0) AS total_malicious
+FROM scopes s LEFT JOIN leveled l ON l.account_id = s.scope_key"""
