@@ -75,7 +75,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return output_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage in the shared folder and return the reloaded frame."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Later reads of the table get column pruning and filter pushdown, and the lineage behind it
+    is never recomputed, even when executors are lost.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
