@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
@@ -93,8 +94,9 @@ def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, ru
     else:
         scaler = StandardScaler(inputCol="x", outputCol="xs", withMean=True, withStd=True).fit(raw_tr)
         scaler.write().overwrite().save(f"{run_dir}/scaler")
-    tr = scaler.transform(raw_tr).persist()
-    va = scaler.transform(as_training_rows(validation)).persist()
+    # Serialized caching keeps the dense training vectors compact; they spill to disk if needed.
+    tr = scaler.transform(raw_tr).persist(StorageLevel.MEMORY_AND_DISK)
+    va = scaler.transform(as_training_rows(validation)).persist(StorageLevel.MEMORY_AND_DISK)
     layers = [CELLS, *HIDDEN, n_classes]
     state = _load_state(spark, run_dir)
     weights = None
