@@ -154,3 +154,18 @@ SELECT model_version, split, class_name, precision, recall, f1, CAST(support AS
 UNION ALL SELECT model_version, split, 'accuracy', acc, acc, acc, CAST(n AS BIGINT) FROM totals
 UNION ALL SELECT model_version, split, 'macro avg', mp, mr, mf, CAST(n AS BIGINT) FROM totals
 UNION ALL SELECT model_version, split, 'weighted avg', wp, wr, wf, CAST(n AS BIGINT) FROM totals"""
+
+THREAT_DECISIONS_SQL = DECISIONS_SQL + """,
+class_probs AS (
+  SELECT d.seq_id,
+    map_from_entries(list(struct_pack(k := c.class_name, v := h.probs[c.class_index + 1]) ORDER BY c.class_index)
+                     FILTER (WHERE h.probs[c.class_index + 1] IS NOT NULL)) AS class_probabilities
+  FROM decisions d JOIN holdout_scores h USING (seq_id)
+  JOIN model_classes c ON c.model_version = d.model_version
+  GROUP BY d.seq_id
+)
+SELECT d.seq_id, d.model_version, d.threat_type, d.confidence,
+  d.threat_type <> 'Normal' AND d.confidence > 0.8 AS is_threat,
+  d.threat_type <> 'Normal' AND d.confidence > 0.9 AS requires_investigation,
+  coalesce(p.class_probabilities, MAP {}::MAP(VARCHAR, DOUBLE)) AS class_probabilities
+FROM decisions d LEFT JOIN class_probs p USING (seq_id)"""
