@@ -123,3 +123,36 @@ SELECT delivery_seq, id AS envelope_id, [
   CASE WHEN utype = 'IAMUser' THEN 1.0 ELSE 0.0 END,
   0.0] AS features
 FROM ev"""
+
+# A JSON array of numbers (nulls count as 0) cut or zero-padded to 20 values; anything else is 20 zeros.
+_ROW_SQL = """CASE WHEN json_type({v}) = 'ARRAY'
+       AND list_bool_and(list_transform(CAST({v} AS JSON[]),
+                                        lambda e: json_type(e) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')))
+     THEN list_transform(range(20), lambda j: coalesce(TRY_CAST((CAST({v} AS JSON[]))[j + 1] AS DOUBLE), 0.0))
+     ELSE list_transform(range(20), lambda j: 0.0) END"""
+
+COERCE_TENSORS_SQL = f"""
+WITH api AS (
+  SELECT delivery_seq, coalesce(inputs, '[0.0, 0.0, 0.0, 0.0, 0.0]') AS t FROM stream_envelopes WHERE detail IS NULL
+), parsed AS (
+  SELECT delivery_seq, t,
+         CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'ARRAY' THEN CAST(CAST(t AS JSON) AS JSON[]) END END AS xs
+  FROM api
+), items AS (
+  SELECT delivery_seq,
+         CASE WHEN len(xs) > 0 AND json_type(xs[1]) = 'ARRAY' THEN xs ELSE [CAST(t AS JSON)] END AS its
+  FROM parsed WHERE xs IS NOT NULL
+), exploded AS (
+  SELECT delivery_seq, CAST(unnest(range(len(its))) AS INTEGER) AS item, unnest(its) AS it FROM items
+), shaped AS (
+  SELECT delivery_seq, item, it,
+         CASE WHEN json_type(it) = 'ARRAY' THEN CAST(it AS JSON[]) ELSE CAST([] AS JSON[]) END AS els
+  FROM exploded
+)
+SELECT delivery_seq, item,
+  CASE WHEN len(els) > 0 AND json_type(els[1]) = 'ARRAY'
+    THEN list_transform(range(20), lambda r: CASE WHEN r < len(els) THEN {_ROW_SQL.format(v="els[r + 1]")}
+                                                ELSE list_transform(range(20), lambda j: 0.0) END)
+    ELSE [{_ROW_SQL.format(v="it")}] || list_transform(range(19), lambda r: list_transform(range(20), lambda j: 0.0))
+  END AS matrix
+FROM shaped"""
