@@ -14,6 +14,7 @@ COLUMNS = ("event_id string, account_id string, event_time timestamp, event_name
 
 
 def _events(spark, rows):
+    # Made-up detector events for the test; unspecified fields take harmless defaults.
     full = []
     for r in rows:
         base = dict(account_id="111111111111", event_time=dt.datetime(2020, 12, 30, 12, tzinfo=UTC), event_name="ListUsers",

@@ -45,6 +45,7 @@ def test_request_matrix_values(spark):
 
 
 def test_stream_features(spark):
+    # Made-up audit records for the test, one of them deliberately truncated.
     detail = json.dumps({"eventTime": "2020-12-01T13:05:00+08:00", "eventName": "CreateUser",
                          "userAgent": "Signin.amazonaws.com", "userIdentity": {"type": "IAMUser"}})
     rows = [(1, None, "x", detail, None), (2, None, "y", '{"eventTime": "bad"', None),
@@ -71,6 +72,7 @@ def _write_envelopes(spark, folder, rows, name):
 
 
 def test_score_job_restart_equals_single_run(spark):
+    # Made-up envelopes for the test: events and direct requests, some sharing ids.
     import datetime as dt
     t0 = dt.datetime(2020, 12, 1, tzinfo=dt.timezone.utc)
     rows = [(i, t0 + dt.timedelta(minutes=i), None if i % 3 else f"id-{i % 7}",
