@@ -150,3 +150,24 @@ FROM ({NORMALIZE_EVENTS_SQL}) WHERE event_time IS NOT NULL"""
 
 
 INGEST_TRAIL_LOGS_SQL = _ingest_sql()
+
+
+def _upsert_sql() -> str:
+    from trailsight.plans.detection import LOOKUP_EVENTS_SQL
+
+    return LOOKUP_EVENTS_SQL + f""",
+source AS (
+  SELECT * FROM lookup_events WHERE event_id IS NOT NULL AND event_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY parsed_ok DESC, page_file DESC) = 1
+),
+target AS ({INGEST_TRAIL_LOGS_SQL})
+SELECT event_id, event_time, event_date, event_name, event_source, region, source_ip, error_code, outcome, is_error,
+       account_id, user_name
+FROM target WHERE event_id NOT IN (SELECT event_id FROM source)
+UNION ALL
+SELECT event_id, event_time, CAST(event_time AT TIME ZONE 'UTC' AS DATE), event_name, event_source, region, source_ip,
+       error_code, coalesce(error_code, 'Success'), CASE WHEN error_code IS NULL THEN 0 ELSE 1 END, account_id, user_name
+FROM source"""
+
+
+UPSERT_LOOKUP_EVENTS_SQL = _upsert_sql()
