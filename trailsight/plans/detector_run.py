@@ -171,3 +171,49 @@ def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector and read back the archive of its look-back events."""
     _, out, run_id = detector_job(spark, data_dir)
     return read_archive(spark, out, run_id)
+
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables stating what the stored run holds at the default analysis time.
+
+def _run_sql() -> tuple[str, str]:
+    from trailsight.plans.detection import DETECT_THREATS_SQL, DETECTOR_EVENTS_SQL
+
+    archive = DETECTOR_EVENTS_SQL + """
+SELECT event_id, event_time, event_name, event_source, actor_name AS username, user_type AS user_identity_type,
+       source_ip, region, error_code, request_json, response_json, resources, account_id,
+       count(*) OVER (PARTITION BY account_id) AS run_total_events
+FROM lookback"""
+    verdicts = DETECT_THREATS_SQL.split("\nSELECT a.account_id,")[0]
+    select = "SELECT a.account_id," + DETECT_THREATS_SQL.split("\nSELECT a.account_id,")[1]
+    reports = verdicts + f""",
+verdicts AS ({select}),
+by_source AS (
+  SELECT a.account_id, map_from_entries(list(struct_pack(k := s.event_source, v := (
+           SELECT count(*) FROM lookback l WHERE l.account_id = a.account_id AND l.event_source = s.event_source))
+         ORDER BY s.i)) AS m
+  FROM (SELECT DISTINCT account_id FROM lookback) a,
+       (VALUES (0, 'iam.amazonaws.com'), (1, 'sts.amazonaws.com'), (2, 'ec2.amazonaws.com')) s(i, event_source)
+  GROUP BY a.account_id
+)
+SELECT 'run-20210101T000000Z' AS run_id, v.account_id, TIMESTAMPTZ '2021-01-01 00:00:00+00' AS analysis_time,
+       7.0 AS days_analyzed, TIMESTAMPTZ '2020-12-25 00:00:00+00' AS start_time,
+       TIMESTAMPTZ '2021-01-01 00:00:00+00' AS end_time, 0.88 AS threshold, v.total_events,
+       coalesce(b.m, MAP {{}}::MAP(VARCHAR, BIGINT)) AS events_by_source, v.threat_type, v.confidence, v.risk_level,
+       v.is_threat, v.total_malicious
+FROM verdicts v LEFT JOIN by_source b USING (account_id)"""
+    return archive, reports
+
+
+ARCHIVE_EVENTS_SQL, WRITE_REPORTS_SQL = _run_sql()
+
+
+def _verdicts_sql() -> str:
+    from trailsight.plans.detection import DETECT_THREATS_SQL
+
+    return DETECT_THREATS_SQL
+
+
+# The run returns the verdicts of every account, as the detector states them.
+DETECT_THREATS_RUN_SQL = _verdicts_sql()

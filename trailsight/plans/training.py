@@ -206,3 +206,57 @@ def model_bundle_io(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_BUNDLE_IO_SQL = """
 SELECT model_version, class_index, class_name, coalesce(threshold, 0.88) AS threshold, feature_layout
 FROM model_classes"""
+
+
+def _training_sql() -> tuple[str, str, str]:
+    from trailsight.plans.training_data import LABELLED_EVENTS_SQL
+
+    fit = "FROM labelled WHERE year(event_time AT TIME ZONE 'UTC') = 2018"
+    encode = LABELLED_EVENTS_SQL + f""",
+coded AS (SELECT *, coalesce(error_code, 'Success') AS outcome FROM labelled),
+vocab AS (
+  SELECT col, value, CAST(row_number() OVER (PARTITION BY col ORDER BY value) - 1 AS INTEGER) AS code FROM (
+    SELECT DISTINCT 'event_name' AS col, event_name AS value {fit} AND event_name IS NOT NULL
+    UNION SELECT DISTINCT 'event_source', event_source {fit} AND event_source IS NOT NULL
+    UNION SELECT DISTINCT 'region', region {fit} AND region IS NOT NULL
+    UNION SELECT DISTINCT 'outcome', coalesce(error_code, 'Success') {fit}
+    UNION SELECT DISTINCT 'user_type', user_type {fit} AND user_type IS NOT NULL)
+),
+sizes AS (SELECT col, CAST(count(*) AS INTEGER) AS k FROM vocab GROUP BY col)
+SELECT c.event_id,
+  coalesce(v1.code, (SELECT k FROM sizes WHERE col = 'event_name'), 0) AS event_name_code,
+  coalesce(v2.code, (SELECT k FROM sizes WHERE col = 'event_source'), 0) AS event_source_code,
+  coalesce(v3.code, (SELECT k FROM sizes WHERE col = 'region'), 0) AS region_code,
+  coalesce(v4.code, (SELECT k FROM sizes WHERE col = 'outcome'), 0) AS outcome_code,
+  coalesce(v5.code, (SELECT k FROM sizes WHERE col = 'user_type'), 0) AS user_type_code
+FROM coded c
+LEFT JOIN vocab v1 ON v1.col = 'event_name' AND v1.value = c.event_name
+LEFT JOIN vocab v2 ON v2.col = 'event_source' AND v2.value = c.event_source
+LEFT JOIN vocab v3 ON v3.col = 'region' AND v3.value = c.region
+LEFT JOIN vocab v4 ON v4.col = 'outcome' AND v4.value = c.outcome
+LEFT JOIN vocab v5 ON v5.col = 'user_type' AND v5.value = c.user_type"""
+    standardize = LABELLED_EVENTS_SQL + f""",
+fitted AS (
+  SELECT avg(error_rate) AS m1, coalesce(nullif(stddev_pop(error_rate), 0), 1) AS s1,
+         avg(unique_regions) AS m2, coalesce(nullif(stddev_pop(unique_regions), 0), 1) AS s2,
+         avg(unique_services) AS m3, coalesce(nullif(stddev_pop(unique_services), 0), 1) AS s3,
+         avg(events_per_minute) AS m4, coalesce(nullif(stddev_pop(events_per_minute), 0), 1) AS s4
+  {fit}
+)
+SELECT event_id, (error_rate - m1) / s1 AS error_rate_z, (unique_regions - m2) / s2 AS unique_regions_z,
+       (unique_services - m3) / s3 AS unique_services_z, (events_per_minute - m4) / s4 AS events_per_minute_z
+FROM labelled, fitted"""
+    labels = LABELLED_EVENTS_SQL + """,
+classes AS (
+  SELECT CASE WHEN EXISTS (SELECT 1 FROM labelled WHERE security_label = 'Automated_Attack')
+              THEN ['Automated_Attack', 'Normal', 'Privilege_Escalation', 'Reconnaissance', 'Resource_Abuse', 'Suspicious']
+              ELSE ['Normal', 'Privilege_Escalation', 'Reconnaissance', 'Resource_Abuse', 'Suspicious'] END AS names
+)
+SELECT event_id AS end_event_id, security_label AS label,
+       CAST(list_position(names, security_label) - 1 AS INTEGER) AS label_code,
+       names[list_position(names, security_label)] AS decoded
+FROM labelled, classes WHERE event_index >= 19"""
+    return encode, standardize, labels
+
+
+ENCODE_CATEGORICALS_SQL, STANDARDIZE_FEATURES_SQL, ENCODE_LABELS_SQL = _training_sql()

@@ -240,6 +240,7 @@ WITH recs AS (
          awsRegion AS region, errorCode AS error_code, userAgent AS user_agent,
          CASE WHEN errorCode IS NULL THEN 0 ELSE 1 END AS is_error,
          coalesce(userIdentity.userName, 'Unknown') AS user_name,
+         coalesce(userIdentity.type, 'Unknown') AS user_type,
          hour(event_time AT TIME ZONE 'UTC') AS hour,
          isodow(event_time AT TIME ZONE 'UTC') - 1 AS day_of_week,
          CASE WHEN regexp_matches(lower(eventName), 'describe|list|get') THEN 1 ELSE 0 END AS is_read_operation,
@@ -438,3 +439,8 @@ FROM (
   FROM trail_records WHERE eventID IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY eventID ORDER BY log_file DESC) = 1
 )"""
+
+FEATURE_TABLE_IO_SQL = LABELLED_EVENTS_SQL + """
+SELECT event_id, event_time, user_name, error_rate, events_per_minute, security_label FROM labelled"""
+
+RESULTS_SUMMARY_JOB_SQL = EXECUTIVE_SUMMARY_SQL
