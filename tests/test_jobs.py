@@ -32,3 +32,10 @@ def test_detector_rerun_replaces_reports_and_archive(spark, small_dir):
     archive = detector_run.read_archive(spark, out, run_id)
     per_account = archive.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"), F.max("run_total_events").alias("t"))
     assert per_account.where("n <> t").count() == 0
+
+
+def test_ingest_after_merge_equals_clean_ingest(spark, small_dir):
+    clean = _rows(ingest.ingest_trail_logs(spark, small_dir))
+    merged = _rows(ingest.upsert_lookup_events(spark, small_dir))
+    assert len(merged) > len(clean)
+    assert _rows(ingest.ingest_trail_logs(spark, small_dir)) == clean

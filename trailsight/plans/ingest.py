@@ -36,20 +36,22 @@ def _by_date(df: DataFrame) -> DataFrame:
 def ingest_records(records: DataFrame, out: str) -> DataFrame:
     """Validate records, quarantine unparseable times and publish one row per event id.
 
-    The event table is partitioned by ``event_date``; a rerun on the same input replaces the
-    same partitions with the same rows, so reruns and resumed runs converge on one clean run.
+    The event table is partitioned by ``event_date`` and replaced as a whole, so reruns and
+    resumed runs converge on one clean run.
     """
     spark = records.sparkSession
     ensure_utc(spark)
-    _dynamic_overwrite(spark)
     quarantine = records.where(parse_event_time(F.col("eventTime")).isNull()).select(
         F.col("eventID").alias("event_id"), "log_file", F.col("eventTime").alias("raw_event_time"),
         F.lit("bad_time").alias("reason"),
     )
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     events = ar.timed_events(records).withColumn("event_date", F.to_date("event_time"))
+    # The whole input is re-read, so the whole table is replaced: a rerun also drops rows that a
+    # lookup merge added since, and the table equals one clean run.
     (_by_date(events.select(*EVENT_TABLE_COLUMNS))
-     .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("event_date").parquet(f"{out}/events"))
     return read_event_table(spark, f"{out}/events")
 
 
