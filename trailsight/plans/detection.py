@@ -516,7 +516,8 @@ _LOOKBACK_CTE = """lookback AS (
 _BACKFILL_LOOKBACK_CTE = """lookback AS (
   SELECT * REPLACE (strftime(as_of AT TIME ZONE 'UTC', '%Y-%m-%d') || '|' || account_id AS account_id)
   FROM (
-    SELECT d.*, date_trunc('day', d.event_time) + to_days(CAST(k AS INTEGER)) AS as_of
+    SELECT d.*, (date_trunc('day', d.event_time AT TIME ZONE 'UTC') + to_days(CAST(k AS INTEGER))) AT TIME ZONE 'UTC'
+      AS as_of
     FROM detector d, range(1, 8) r(k)
     WHERE d.event_source IN ('iam.amazonaws.com', 'sts.amazonaws.com', 'ec2.amazonaws.com')
   )
@@ -527,7 +528,8 @@ DETECT_THREATS_BACKFILL_SQL = RULE_MATRIX_CTE_SQL.replace(_LOOKBACK_CTE, _BACKFI
 scopes AS (
   SELECT day AS as_of, a.account_id, strftime(day AT TIME ZONE 'UTC', '%Y-%m-%d') || '|' || a.account_id AS scope_key
   FROM (SELECT DISTINCT account_id FROM detector) a,
-       range(TIMESTAMPTZ '2020-11-08 00:00:00+00', TIMESTAMPTZ '2021-01-02 00:00:00+00', INTERVAL 1 DAY) g(day)
+       (SELECT d AT TIME ZONE 'UTC' AS day
+        FROM range(TIMESTAMP '2020-11-08 00:00:00', TIMESTAMP '2021-01-02 00:00:00', INTERVAL 1 DAY) r(d)) g
 )
 SELECT s.as_of, s.account_id, coalesce(l.threat_type, 'Normal') AS threat_type,
   CAST(round(CAST(coalesce(l.confidence, 0.5) AS DECIMAL(38, 18)), 3) AS DOUBLE) AS confidence,
