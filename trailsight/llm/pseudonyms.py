@@ -17,7 +17,7 @@ from trailsight.llm.columns import unused_name
 #: What is looked for, in order of preference where two could begin at one character.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "token": r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "token": r"(?<![0-9A-Za-z])(?=[0-9]*+[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "address": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "iso_date": r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
     "day_date": r"(?<![\d./])\d\d[./]\d\d[./](?:19|20)\d\d(?![\d/])",
@@ -31,36 +31,43 @@ FIRST_DAY = "1902-01-01"  # with 2097-12-31, 147 * 487 days
 DAYS = (147, 487)
 
 
+def let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` stated and computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def keyed_number(key: str, *parts: Column | str) -> Column:
     """A number under 2**60 that the key and the parts determine."""
     text = F.concat_ws(":", F.lit(key), *(p if isinstance(p, Column) else F.lit(p) for p in parts))
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
 
-def permute(high: Column, low: Column, high_size: Column, low_size: Column, key: str, kind: str) -> tuple[Column, Column]:
-    """A keyed permutation of all pairs with high < high_size and low < low_size: a Feistel network.
+def permute(high: Column, low: Column, high_size: Column, low_size: Column, key: str, kind: str, use) -> Column:
+    """``use(a, b)`` of a keyed permutation of all pairs with high < high_size and low < low_size.
 
-    Each round moves one half by a keyed function of the other, modulo its size, which can be undone.
+    This is a Feistel network: each round moves one half by a keyed function of the other, modulo its size,
+    which can be undone, and then they change places.
     """
 
     def step(state: Column, r: Column) -> Column:
-        a, b = state["a"], state["b"]
-        return F.when(
-            r % 2 == 0, F.struct(F.pmod(a + keyed_number(key, kind, r.cast("string"), b.cast("string")), high_size).alias("a"), b.alias("b"))
-        ).otherwise(F.struct(a.alias("a"), F.pmod(b + keyed_number(key, kind, r.cast("string"), a.cast("string")), low_size).alias("b")))
+        moved = F.pmod(state["a"] + keyed_number(key, kind, r.cast("string"), state["b"].cast("string")), state["size"])
+        return F.struct(state["b"].alias("a"), moved.alias("b"), state["next"].alias("size"), state["size"].alias("next"))
 
-    start = F.struct(high.cast("long").alias("a"), low.cast("long").alias("b"))
-    out = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step)
-    return out["a"], out["b"]
+    start = F.struct(*(x.cast("long").alias(n) for x, n in ((high, "a"), (low, "b"), (high_size, "size"), (low_size, "next"))))
+    return let(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step), lambda x: use(x["a"], x["b"]))
 
 
 def permute_digits(digits: Column, key: str, kind: str) -> Column:
     """Another text of as many digits, 2 to 18."""
-    half = (F.length(digits) / 2).cast("int")
-    rest = F.length(digits) - half
     size = lambda n: F.pow(F.lit(10.0), n).cast("long")
-    a, b = permute(F.substr(digits, F.lit(1), half), F.substr(digits, half + 1, rest), size(half), size(rest), key, kind)
-    return F.concat(F.lpad(a.cast("string"), half, F.lit("0")), F.lpad(b.cast("string"), rest, F.lit("0")))
+
+    def halves(d: Column) -> Column:
+        half = (F.length(d) / 2).cast("int")
+        rest = F.length(d) - half
+        join = lambda a, b: F.concat(F.lpad(a.cast("string"), half, F.lit("0")), F.lpad(b.cast("string"), rest, F.lit("0")))
+        return permute(F.substr(d, F.lit(1), half), F.substr(d, half + 1, rest), size(half), size(rest), key, kind, join)
+
+    return let(digits, halves)
 
 
 def refill(found: Column, digits: Column) -> Column:
@@ -79,31 +86,52 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
+def digits_of(found: Column) -> Column:
+    return F.regexp_replace(found, "[^0-9]", "")
+
+
 def card(found: Column, key: str) -> Column:
-    digits = F.regexp_replace(found, "[^0-9]", "")
-    body = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    check = F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
-    return F.when(luhn_sum(digits) % 10 == 0, refill(found, F.concat(body, check.cast("string")))).otherwise(found)
+    """The digits before the check digit are permuted, and that is computed anew."""
+
+    def replace(digits: Column) -> Column:
+        body = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        checked = let(body, lambda x: F.concat(x, F.pmod(-luhn_sum(F.concat(x, F.lit("0"))), F.lit(10)).cast("string")))
+        return F.when(luhn_sum(digits) % 10 == 0, refill(found, checked)).otherwise(found)
 
+    return let(digits_of(found), replace)
 
-def date(found: Column, pattern: str, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    a, b = permute((day / DAYS[1]).cast("long"), F.pmod(day, F.lit(DAYS[1])), F.lit(DAYS[0]), F.lit(DAYS[1]), key, "date")
-    moved = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (a * DAYS[1] + b).cast("int")), pattern)
-    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(found)
+
+def date(found: Column, pattern: Column, key: str) -> Column:
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def replace(day: Column) -> Column:
+        write = lambda a, b: F.call_function("date_format", F.date_add(first, (a * DAYS[1] + b).cast("int")), pattern)
+        moved = permute((day / DAYS[1]).cast("long"), F.pmod(day, F.lit(DAYS[1])), F.lit(DAYS[0]), F.lit(DAYS[1]), key, "date", write)
+        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(found)
+
+    return let(F.datediff(F.try_to_timestamp(found, pattern).cast("date"), first), replace)
+
+
+def date_pattern(found: Column) -> Column:
+    """How a date is written; with slashes the day comes first where that is possible."""
+    slashed = F.when(F.try_to_timestamp(found, F.lit("dd/MM/yyyy")).isNotNull(), "dd/MM/yyyy").otherwise("MM/dd/yyyy")
+    return F.when(found.contains("-"), "yyyy-MM-dd").when(found.contains("."), "dd.MM.yyyy").otherwise(slashed)
 
 
 def address(found: Column, key: str) -> Column:
-    parts = F.transform(F.split(found, r"\."), lambda x: x.cast("int"))
-    a, b = permute(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address")
-    moved = F.concat_ws(".", *(x.cast("long").cast("string") for x in (F.floor(a / 256), a % 256, F.floor(b / 256), b % 256)))
-    return F.when(F.forall(parts, lambda x: x < 256), moved).otherwise(found)
+    write = lambda a, b: F.concat_ws(".", *(x.cast("long").cast("string") for x in (F.floor(a / 256), a % 256, F.floor(b / 256), b % 256)))
+
+    def replace(parts: Column) -> Column:
+        moved = permute(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address", write)
+        return F.when(F.forall(parts, lambda x: x < 256), moved).otherwise(found)
+
+    return let(F.transform(F.split(found, r"\."), lambda x: x.cast("int")), replace)
 
 
 def phone(found: Column, key: str) -> Column:
     """The country code stays; the ten digits after it are permuted."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
-    return refill(found, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), permute_digits(F.right(digits, F.lit(10)), key, "phone")))
+    replace = lambda d: refill(found, F.concat(F.substr(d, F.lit(1), F.length(d) - 10), permute_digits(F.right(d, F.lit(10)), key, "phone")))
+    return let(digits_of(found), replace)
 
 
 def email(found: Column, key: str) -> Column:
@@ -113,25 +141,19 @@ def email(found: Column, key: str) -> Column:
 
 
 def token(found: Column, key: str) -> Column:
-    digest = F.sha2(F.concat_ws(":", F.lit(key), F.lit("token"), found), 256)
-    return F.substr(digest, F.lit(1), F.length(found))
+    return F.substr(F.sha2(F.concat_ws(":", F.lit(key), F.lit("token"), found), 256), F.lit(1), F.length(found))
 
 
 def pseudonym(found: Column, key: str) -> Column:
     """What takes the place of one match; itself, if it isn't valid for its format."""
     is_a = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
-    day_first = F.try_to_timestamp(found, F.lit("dd.MM.yyyy")).isNotNull() | F.try_to_timestamp(found, F.lit("dd/MM/yyyy")).isNotNull()
-    dotted = found.contains(".")
     return (
         F.when(found.contains("@"), email(found, key))
         .when(is_a("address"), address(found, key))
-        .when(is_a("iso_date"), date(found, "yyyy-MM-dd", key))
-        .when(is_a("day_date") & dotted, date(found, "dd.MM.yyyy", key))
-        .when(is_a("day_date") & day_first, date(found, "dd/MM/yyyy", key))
-        .when(is_a("day_date"), date(found, "MM/dd/yyyy", key))
+        .when(is_a("iso_date") | is_a("day_date"), let(date_pattern(found), lambda p: date(found, p, key)))
         .when(is_a("phone"), phone(found, key))
-        .when(is_a("social"), refill(found, permute_digits(F.regexp_replace(found, "-", ""), key, "social")))
-        .when(is_a("card") & (luhn_sum(F.regexp_replace(found, "[^0-9]", "")) % 10 == 0), card(found, key))
+        .when(is_a("social"), refill(found, permute_digits(digits_of(found), key, "social")))
+        .when(is_a("card"), card(found, key))
         .when(is_a("token"), token(found, key))
         .otherwise(found)
     )
