@@ -6,7 +6,7 @@ lands on a coordinate of the signature, which keeps its earliest dart. Only dart
 signature are thrown, so the cost follows the number of shingles, not that times the signature's length. Two
 texts agree on a coordinate with the probability of their weighted Jaccard similarity.
 
-Texts that share a band of coordinates are candidates. Each is compared with leaders of its band's bucket, not
+Texts that share a band of coordinates are candidates. Each is compared with a few leaders of its band's bucket, not
 with all of it, and the links that hold are followed to connected classes.
 """
 
@@ -27,7 +27,7 @@ from trailsight.session import cut_lineage
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5  # at a similarity of 0.8, all bands miss a pair once in 10,000
-LEADERS = 3
+ORDERS = 3
 GOLDEN, MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -126,7 +126,7 @@ def connected_classes(links: DataFrame) -> DataFrame:
     Each round points every node to the least node near it, alternately from its larger and from its smaller
     neighbours, so chains shrink by halves. Groups are only ever aggregated, never gathered.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    links = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     before = None
     while True:
         # all larger neighbours of a node are linked with its least neighbour
@@ -150,8 +150,11 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
         "signatures",
     )
     banded = signed.select("text_key", F.explode("bands").alias("band"))
-    ranked = lambda k: F.min(F.struct(F.xxhash64(F.lit(k), "band", "text_key"), "text_key"))["text_key"]
-    leaders = banded.groupBy("band").agg(F.count("*").alias("n"), F.array(*(ranked(k) for k in range(LEADERS))).alias("leaders")).where("n > 1")
+    # the first and last text of each order lead; the orders are the same in all buckets, so a group meets few leaders
+    orders = [F.struct(F.xxhash64(F.lit(k), "text_key"), "text_key") for k in range(ORDERS)]
+    leaders = banded.groupBy("band").agg(
+        F.count("*").alias("n"), F.array(*(pick(o)["text_key"] for o in orders for pick in (F.min, F.max))).alias("leaders")
+    ).where("n > 1")
     pairs = cut_lineage(
         banded.join(leaders.drop("n"), "band")
         .select(F.col("text_key").alias("x"), F.explode("leaders").alias("y")).where("x != y")

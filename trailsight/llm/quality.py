@@ -81,20 +81,21 @@ def rule_votes() -> dict[str, Column]:
         "symbols": vote(symbols, symbols < 0.005, symbols > 0.03),
         "capitals": vote(upper, upper < 0.1, upper > 0.3),
         "marks": vote(marks, marks < 0.05, marks > 0.2),
-        "lines": vote(lines, lines == 0, lines > 0.2),
-        "repeats": vote(again, again < 0.05, again > 0.15),
-        "short_words": vote(short, short > 0.2, short < 0.08),
+        "lines": vote(lines, lines == 0, lines > 0.5),
+        "repeats": vote(again, again < 0.05, again > 0.3),
+        "short_words": vote(short, short > 0.2, short < 0.03),
         "word_length": vote(length, length.between(3.5, 9), (length < 2.5) | (length > 14)),
     }
 
 
-def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
+def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500) -> np.ndarray:
     """Posterior probability of good for each vote pattern (1 good, 0 bad, -1 abstains), by expectation-maximisation.
 
-    A rule is taken to be right more often than not; that is what tells the good class from the bad.
+    The rules' thresholds are set so that they hardly ever vote bad on a good text, once in 200 at most. On bad
+    texts each may miss most: there are many ways to be bad, and a rule sees few of them.
     """
     good, bad = (patterns == 1).astype(float), (patterns == 0).astype(float)
-    prior, right_good, right_bad = 0.8, np.full(patterns.shape[1], 0.85), np.full(patterns.shape[1], 0.7)
+    prior, right_good, right_bad = 0.85, np.full(patterns.shape[1], 0.998), np.full(patterns.shape[1], 0.3)
     posterior = np.zeros(len(patterns))
     for _ in range(rounds):
         for_good = np.log(prior) + good @ np.log(right_good) + bad @ np.log(1 - right_good)
@@ -102,8 +103,8 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
         before, posterior = posterior, 1 / (1 + np.exp(np.clip(for_bad - for_good, -500, 500)))
         w_good, w_bad = counts * posterior, counts * (1 - posterior)
         prior = np.clip(w_good.sum() / counts.sum(), 0.01, 0.99)
-        right_good = np.clip((w_good @ good + 2) / (w_good @ (good + bad) + 3), 0.51, 0.995)
-        right_bad = np.clip((w_bad @ bad + 1) / (w_bad @ (good + bad) + 2), 0.15, 0.995)
+        right_good = np.clip((w_good @ good + 2) / (w_good @ (good + bad) + 2.002), 0.995, 0.9999)
+        right_bad = np.clip((w_bad @ bad + 1) / (w_bad @ (good + bad) + 3), 0.1, 0.9)
         if np.abs(posterior - before).max() < 1e-9:
             break
     return posterior

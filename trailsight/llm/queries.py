@@ -13,6 +13,8 @@ from trailsight.sources.tables import load
 
 #: Key of the pseudonyms where a job gets none; results under it can be compared, but are not secret.
 OPEN_KEY = "open-data"
+#: Probability of being good from which a document is kept.
+LEAST_QUALITY = 0.8
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -33,7 +35,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality",
+        (~failed & (F.col("quality") >= LEAST_QUALITY)).alias("kept"), "quality",
     )
 
 

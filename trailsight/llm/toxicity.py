@@ -9,6 +9,7 @@ windows make a text toxic is calibrated on labelled texts that the dictionaries
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import DoubleType
 from trailsight.llm.columns import utf8_bytes
 
 WINDOW_WORDS = 20
-LEAST_GAIN = 2  # bytes by which the toxic dictionary must win a window
+GAINS = range(1, 7)  # bytes by which the toxic dictionary must win a window; which counts is calibrated
 
 
 def compressor(content: bytes):
@@ -37,26 +38,27 @@ def compressor(content: bytes):
     return zstandard.ZstdCompressor(dict_data=words, compression_params=params).compress
 
 
-def toxic_windows(data: bytes, with_toxic, with_ordinary) -> tuple[int, int]:
-    """How many windows of a text the toxic dictionary wins, and how many it has."""
+def window_gains(data: bytes, with_toxic, with_ordinary) -> list[int]:
+    """By how many bytes the toxic dictionary wins each window of a text."""
     words = data.split()
-    hits = n = 0
-    for i in range(0, len(words), WINDOW_WORDS):
-        window = b" %b " % b" ".join(words[i : i + WINDOW_WORDS])
-        hits += len(with_ordinary(window)) - len(with_toxic(window)) >= LEAST_GAIN
-        n += 1
-    return hits, n
+    windows = (b" %b " % b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS))
+    return [len(with_ordinary(w)) - len(with_toxic(w)) for w in windows]
+
+
+def features(gains: list[int], least_gain: int) -> tuple[float, float, float]:
+    hits = sum(g >= least_gain for g in gains)
+    return 1.0, hits / max(len(gains), 1), math.log1p(hits)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, float, float]
+    least_gain: int
+    weights: tuple[float, ...]
 
-    def score(self, hits: int, windows: int) -> float:
-        a, b, c = self.weights
-        x = a + b * (hits / max(windows, 1)) + c * math.log1p(hits)
+    def score(self, gains: list[int]) -> float:
+        x = sum(w * f for w, f in zip(self.weights, features(gains, self.least_gain)))
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
     def column(self, text: str | Column) -> Column:
@@ -66,7 +68,7 @@ class ToxicityModel:
         @arrow_udf(DoubleType())
         def score(texts: pa.Array) -> pa.Array:
             a, b = compressor(model.toxic), compressor(model.ordinary)
-            return pa.array([model.score(*toxic_windows(x, a, b)) for x in utf8_bytes(texts)], pa.float64())
+            return pa.array([model.score(window_gains(x, a, b)) for x in utf8_bytes(texts)], pa.float64())
 
         return score(text)
 
@@ -77,7 +79,7 @@ def build_dictionaries(toxic: list[bytes], ordinary: list[bytes], least_texts: i
     scale = len(toxic) / max(len(ordinary), 1)
     typical = [w for w, n in reversed(in_toxic.most_common()) if n >= least_texts and n >= ratio * scale * (in_ordinary[w] + 1)]
     common = [w for w, _ in in_ordinary.most_common(3000) if w in in_toxic][::-1]
-    rare = sorted(w for w, n in in_ordinary.items() if n == 2)[: len(typical)]
+    rare = sorted((w for w, n in in_ordinary.items() if n == 2), key=zlib.crc32)[: len(typical)]
     return tuple(b" %b " % b" ".join(words + common) for words in (typical, rare))
 
 
@@ -118,13 +120,19 @@ def fit_toxicity(
     if min(map(len, texts)) < 2:
         return None
     learn, judge = ([t[k::2] for t in texts] for k in (0, 1))
-    toxic, ordinary = build_dictionaries(learn[1], learn[0], least_texts=max(2, len(learn[1]) // 50), ratio=4)
+    toxic, ordinary = build_dictionaries(learn[1], learn[0], least_texts=max(2, len(learn[1]) // 50), ratio=10)
     a, b = compressor(toxic), compressor(ordinary)
-    seen = [(toxic_windows(t, a, b), c) for c in (0, 1) for t in judge[c]]
-    x = np.array([(1, hits / max(n, 1), math.log1p(hits)) for (hits, n), _ in seen])
-    y = np.array([c for _, c in seen], float)
+    gains = [window_gains(t, a, b) for c in (0, 1) for t in judge[c]]
+    y = np.repeat([0.0, 1.0], [len(judge[0]), len(judge[1])])
     weight = np.where(y == 1, share[1] / len(judge[1]), share[0] / len(judge[0]))
-    return ToxicityModel(toxic, ordinary, tuple(map(float, fit_logistic(x, y, weight * len(y) / weight.sum()))))
+    weight *= len(y) / weight.sum()
+    fits = []
+    for least_gain in GAINS:
+        x = np.array([features(g, least_gain) for g in gains])
+        w = fit_logistic(x, y, weight)
+        fits.append((float(weight @ np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w))), least_gain, tuple(map(float, w))))
+    _, least_gain, weights = min(fits)
+    return ToxicityModel(toxic, ordinary, least_gain, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text", score_col: str = "score") -> DataFrame:
