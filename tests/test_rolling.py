@@ -62,17 +62,17 @@ def _built_events(spark):
     )
 
 
-@pytest.mark.parametrize("chunk_seconds", [3600, 86400, 10 * 86400])
-def test_chunked_window_equals_unchunked(spark, chunk_seconds):
+@pytest.mark.parametrize("chunk_rows", [1, 25, 1000])
+def test_chunked_window_equals_unchunked(spark, chunk_rows):
     events = _built_events(spark)
-    got = rolling_behavior(events, chunk_seconds=chunk_seconds).toPandas()
+    got = rolling_behavior(events, chunk_rows=chunk_rows).toPandas()
     want = _brute_force(events.toPandas())
     _compare(got[["event_id", *want.columns]], want)
 
 
 def test_sliding_sequences_count_and_order(spark):
     events = _built_events(spark).withColumn("security_label", F.lit("Normal"))
-    seqs = sliding_sequences(events, chunk_seconds=3600).toPandas()
+    seqs = sliding_sequences(events, chunk_rows=7).toPandas()
     assert len(seqs) == 300 - 19
     ev = events.toPandas().sort_values(["user_name", "event_time", "event_id"])
     hot = list(ev[ev.user_name == "hot"].event_id)

@@ -51,7 +51,7 @@ IPV6_EXCEPTIONS = [
 ]
 
 _OCTET = r"(0|[1-9][0-9]{0,2})"
-_IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_IPV4_RE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 _HEX = r"[0-9A-Fa-f]{1,4}"
 
 
@@ -126,7 +126,7 @@ def _v6_value(parts: Column) -> Column:
     n = F.size(left) + F.size(right)
     ok = (
         ((double == 0) & (n == 8) | (double == 1) & (n <= 7))
-        & F.forall(F.concat(left, right), lambda h: h.rlike(f"^{_HEX}$"))
+        & F.forall(F.concat(left, right), lambda h: h.rlike(rf"^{_HEX}\z"))
         & (~parts["has_tail"] | parts["tail"].isNotNull())
     )
     zeros = F.array_repeat(F.lit("0"), F.greatest(F.lit(0), 8 - n))
@@ -171,9 +171,9 @@ def is_private_ip(text: Column) -> Column:
     """True when ``text`` is a valid IPv4/IPv6 address in a private range, else false."""
     # An IPv6 text may end in a zone id ("%eth0"), which does not change the address.
     addr = F.substring_index(text, "%", 1)
-    zone_ok = ~text.contains("%") | text.rlike(r"^[^%]+%[^%]+$")
+    zone_ok = ~text.contains("%") | text.rlike(r"^[^%]+%[^%]+\z")
     v6 = (
-        F.when(addr.rlike(r"^[0-9A-Fa-f:.]+$") & addr.contains(":") & zone_ok,
+        F.when(addr.rlike(r"^[0-9A-Fa-f:.]+\z") & addr.contains(":") & zone_ok,
                _let(_let(_v6_parts(addr), _v6_value), lambda grp: F.when(grp.isNotNull(), _v6_private(grp))))
     )
     result = F.when(text.rlike(_IPV4_RE), _let(_v4_int(text), _v4_private)).otherwise(v6)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailsight.functions import rules
 from trailsight.operators.evaluation import bounded_broadcast
-from trailsight.operators.rolling import DEFAULT_CHUNK_SECONDS, sliding_sequences
+from trailsight.operators.rolling import DEFAULT_CHUNK_ROWS, sliding_sequences
 
 CATEGORICALS = {
     "event_name": "event_name_code",
@@ -161,9 +161,9 @@ def training_row(scaler: dict[str, tuple[float, float]]) -> Column:
 
 
 def training_sequences(features: DataFrame, vocab: DataFrame, scaler: dict[str, tuple[float, float]],
-                       classes: list[str], chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                       classes: list[str], chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every full run of 20 events per user as a 20x20 float matrix with its label code."""
     encoded = encode(features.withColumn("outcome", F.coalesce(F.col("error_code"), F.lit("Success"))), vocab)
-    seqs = sliding_sequences(encoded, chunk_seconds=chunk_seconds, extra={"features": training_row(scaler)})
+    seqs = sliding_sequences(encoded, chunk_rows=chunk_rows, extra={"features": training_row(scaler)})
     return seqs.select("user_name", "end_event_id", "end_time", "features",
                        label_code(F.col("label"), classes).alias("label"), F.col("label").alias("label_name"))

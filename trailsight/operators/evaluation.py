@@ -186,8 +186,8 @@ def tune_threshold(decisions: DataFrame, grid: list[float] | None = None, target
     ])
     scored = agg.select("model_version", "pos", "neg", F.transform(cands, lambda c: F.struct(
         c["t"].alias("t"),
-        (c["tp"] / F.col("pos")).alias("recall"),
-        (c["fp"] / F.col("neg")).alias("fpr"),
+        F.try_divide(c["tp"], F.col("pos")).alias("recall"),
+        F.try_divide(c["fp"], F.col("neg")).alias("fpr"),
         F.when(c["tp"] + c["fp"] > 0, c["tp"] / (c["tp"] + c["fp"])).otherwise(F.lit(0.0)).alias("precision"),
         c["fp"].alias("fp"),
     )).alias("c"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailsight.operators.features import agent_columns, network_columns, operation_columns, time_columns
-from trailsight.operators.rolling import DEFAULT_CHUNK_SECONDS, ROLLING_COLUMNS, rolling_behavior, security_label
+from trailsight.operators.rolling import DEFAULT_CHUNK_ROWS, ROLLING_COLUMNS, rolling_behavior, security_label
 
 EVENT_PART = [
     "event_id", "event_time", "event_name", "event_source", "event_type", "region", "source_ip",
@@ -45,8 +45,8 @@ def per_event_features(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_PART, *time_columns(), *network_columns(), *operation_columns(), *agent_columns())
 
 
-def feature_table(events: DataFrame, key: str = "user_name", chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+def feature_table(events: DataFrame, key: str = "user_name", chunk_rows: int = DEFAULT_CHUNK_ROWS,
                   rate_limit: float = 10.0) -> DataFrame:
     """Label every timed event from its rolling behaviour; raw rates, never z-scores."""
-    rolled = rolling_behavior(per_event_features(events), key=key, chunk_seconds=chunk_seconds)
+    rolled = rolling_behavior(per_event_features(events), key=key, chunk_rows=chunk_rows)
     return rolled.select(*EVENT_PART, *PER_EVENT_PART, *ROLLING_COLUMNS, security_label(rate_limit).alias("security_label"))

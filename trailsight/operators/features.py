@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsight.functions.jsontext import is_json_object
 from trailsight.functions import rules
 from trailsight.functions.ipaddr import is_private_ip
 
@@ -141,8 +142,8 @@ def _json_truthy(text: Column) -> Column:
 def payload_columns() -> list[Column]:
     """Request and response payload features; needs the IAM action flags as columns."""
     req = F.col("request_json")
-    keys = F.json_object_keys(req)
-    parsed = F.try_parse_json(req).isNotNull()
+    parsed = is_json_object(req)
+    keys = F.when(parsed, F.json_object_keys(req))
 
     def key_has(word: str) -> Column:
         return _flag(F.exists(keys, lambda k: F.lower(k).contains(word)))

@@ -2,10 +2,10 @@
 
 A plain ``Window.partitionBy(user)`` sends every event of a user to one task. Audit logs are
 skewed (automation identities and the ``Unknown`` user can own a large share of all rows), so
-rolling features are computed over *chunks*: each user's events are split into fixed time
-buckets, and every bucket receives copies of the last ``lookback`` events before it as context
-rows. A row frame of ``lookback`` preceding rows then sees exactly what a per-user window would
-see, while the largest window partition is one user-bucket.
+rolling features are computed over *chunks*: each user's events are counted by minute, and a new
+chunk begins every ``chunk_rows`` events. Every chunk receives copies of the last ``lookback``
+events before it as context rows. A row frame of ``lookback`` preceding rows then sees exactly what
+a per-user window would see, while the largest window partition is one chunk and one minute.
 
 Only one exchange moves the event rows (the window's). Two small side tables are built with
 map-side reduction first: event counts per user-bucket (for the zero-based ``event_index``)
@@ -20,18 +20,32 @@ from pyspark.sql import functions as F
 
 from trailsight.functions import rules
 
-DEFAULT_CHUNK_SECONDS = 86400
+DEFAULT_CHUNK_ROWS = 200_000
+SLOT_SECONDS = 60
 
 
 def _order(prefix: str = "") -> list[Column]:
     return [F.col(prefix + "event_time"), F.col(prefix + "event_id")]
 
 
+def with_chunks(events: DataFrame, key: str, chunk_rows: int) -> DataFrame:
+    """Events with ``_chunk``: a user's events in time order, about ``chunk_rows`` to a chunk.
+
+    A minute is never split, so a chunk holds fewer than ``chunk_rows`` events and one minute more.
+    """
+    slotted = events.withColumn("_slot", F.floor(F.unix_seconds("event_time") / SLOT_SECONDS))
+    sizes = slotted.groupBy(F.col(key).alias("_key"), F.col("_slot").alias("_minute")).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_key").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = sizes.select("_key", "_minute", F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / chunk_rows).alias("_chunk"))
+    same = slotted[key].eqNullSafe(chunks["_key"]) & (slotted["_slot"] == chunks["_minute"])
+    return slotted.join(chunks, same).select(*events.columns, "_chunk")
+
+
 def with_history(
     events: DataFrame,
     key: str,
     lookback: int,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Events plus carried context rows, ready for a row frame of ``lookback`` predecessors.
 
@@ -41,9 +55,7 @@ def with_history(
     real row's zero-based position in its user's full (time, id) order.
     """
     cols = events.columns
-    chunked = events.withColumn(
-        "_chunk", F.floor(F.unix_seconds(F.col("event_time")) / F.lit(chunk_seconds)).cast("long")
-    )
+    chunked = with_chunks(events, key, chunk_rows)
 
     # Rows per user-bucket and the number of rows in earlier buckets of the same user.
     counts = chunked.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
@@ -131,10 +143,10 @@ def rolling_behavior(
     events: DataFrame,
     key: str = "user_name",
     rows: int = rules.ROLLING_ROWS,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Add the rolling behaviour columns to timed events carrying operation flags."""
-    framed = with_history(events, key, rows - 1, chunk_seconds)
+    framed = with_history(events, key, rows - 1, chunk_rows)
     return framed.select(*events.columns, *rolling_columns(key, rows), "_ctx").where(~F.col("_ctx")).drop("_ctx")
 
 
@@ -158,7 +170,7 @@ def security_label(rate_limit: float = 10.0) -> Column:
 
 
 def sliding_sequences(labelled: DataFrame, key: str = "user_name", length: int = rules.SEQUENCE_LENGTH,
-                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS, extra: dict[str, Column] | None = None) -> DataFrame:
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS, extra: dict[str, Column] | None = None) -> DataFrame:
     """Every full run of ``length`` consecutive events per user, labelled by its last event.
 
     ``extra`` maps output names to per-event columns whose values are also collected over the
@@ -167,7 +179,7 @@ def sliding_sequences(labelled: DataFrame, key: str = "user_name", length: int =
     extra = extra or {}
     base = labelled.select(key, "event_id", "event_time", "security_label",
                            *[col.alias(name) for name, col in extra.items()])
-    framed = with_history(base, key, length - 1, chunk_seconds)
+    framed = with_history(base, key, length - 1, chunk_rows)
     w = chunk_window(key, length - 1)
     out = framed.select(
         F.col(key), F.col("event_id").alias("end_event_id"), F.col("event_time").alias("end_time"),

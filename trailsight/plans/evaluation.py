@@ -21,7 +21,7 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threat and investigation decisions at threshold 0.8 with class probabilities."""
-    return ev.threat_decisions(*_inputs(spark, data_dir))
+    return ev.threat_decisions(*_inputs(spark, data_dir)).drop("model_version")
 
 
 def weighted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ class_probs AS (
   JOIN model_classes c ON c.model_version = d.model_version
   GROUP BY d.seq_id
 )
-SELECT d.seq_id, d.model_version, d.threat_type, d.confidence,
+SELECT d.seq_id, d.threat_type, d.confidence,
   d.threat_type <> 'Normal' AND d.confidence > 0.8 AS is_threat,
   d.threat_type <> 'Normal' AND d.confidence > 0.9 AS requires_investigation,
   coalesce(p.class_probabilities, MAP {}::MAP(VARCHAR, DOUBLE)) AS class_probabilities

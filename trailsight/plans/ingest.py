@@ -56,7 +56,7 @@ def ingest_records(records: DataFrame, out: str) -> DataFrame:
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EVENT_TABLE_COLUMNS)
+    return spark.read.parquet(path).where("event_id is not null").select(*EVENT_TABLE_COLUMNS)
 
 
 def ingest_trail_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def publish_feature_table(events: DataFrame, out: str) -> DataFrame:
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then build and publish the labelled feature table from the event table."""
-    events = ingest_trail_logs(spark, data_dir)
+    events = ingest_records(load(spark, data_dir, "trail_records"), job_dir(spark, "feature-events", data_dir))
     return publish_feature_table(events, job_dir(spark, "features", data_dir))
 
 
@@ -113,26 +113,26 @@ def merge_lookup_events(target: DataFrame, lookup_events: DataFrame) -> DataFram
 def upsert_into_event_table(spark: SparkSession, table_path: str, lookup_events: DataFrame) -> DataFrame:
     """Merge lookup events into the written event table; a rerun with the same pages is a no-op.
 
-    The merged rows are cut from their lineage (the table is both read and rewritten), then
-    only the dates holding a merged id are rewritten.
+    Only the dates that hold a merged id, before or after, are read in full and rewritten. A date whose
+    last event moved elsewhere gets one row without an id, which readers of the table skip.
     """
     _dynamic_overwrite(spark)
     target = read_event_table(spark, table_path)
-    merged = cut_lineage(merge_lookup_events(target, lookup_events))
-    ids = lookup_events.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()).select("event_id")
-    touched_dates = cut_lineage(
-        target.join(ids, "event_id", "left_semi").select("event_date")
-        .unionByName(merged.join(ids, "event_id", "left_semi").select("event_date"))
-        .distinct()
+    merged_ids = lookup_events.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
+    before = target.select("event_id", "event_date").join(merged_ids.select("event_id"), "event_id", "left_semi")
+    touched = cut_lineage(
+        before.select("event_date").unionByName(merged_ids.select(F.to_date("event_time").alias("event_date"))).distinct(), "touched-dates"
     )
-    (_by_date(merged.join(touched_dates, "event_date", "left_semi"))
-     .write.mode("overwrite").partitionBy("event_date").parquet(table_path))
+    merged = cut_lineage(merge_lookup_events(target.join(touched, "event_date", "left_semi"), lookup_events), "merged-events")
+    emptied = touched.join(merged.select("event_date").distinct(), "event_date", "left_anti")
+    rows = merged.unionByName(emptied, allowMissingColumns=True)
+    _by_date(rows).write.mode("overwrite").partitionBy("event_date").parquet(table_path)
     return read_event_table(spark, table_path)
 
 
 def upsert_lookup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the records, then merge the exported lookup events into the event table."""
-    out = job_dir(spark, "ingest", data_dir)
+    out = job_dir(spark, "lookup-merge", data_dir)
     ingest_records(load(spark, data_dir, "trail_records"), out)
     pages = lookup.scan_lookup_events(load(spark, data_dir, "lookup_pages"))
     return upsert_into_event_table(spark, f"{out}/events", pages).select(*UPSERT_COLUMNS)

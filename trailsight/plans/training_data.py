@@ -12,26 +12,34 @@ from pyspark.sql import functions as F
 
 from trailsight.operators import features as feat
 from trailsight.operators import reporting
-from trailsight.operators.feature_table import FEATURE_TABLE_SCHEMA, feature_table
+from trailsight.operators.feature_table import EVENT_PART, FEATURE_TABLE_SCHEMA, feature_table
 from trailsight.operators.rolling import rolling_behavior, security_label, sliding_sequences
 from trailsight.session import cut_lineage, ensure_utc
 from trailsight.sources import audit_records as ar
 from trailsight.sources.tables import load
 
 
+#: CSV copies keep microseconds, line breaks, quotes, and the difference between empty and null.
+FEATURE_CSV = {"header": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "escape": '"', "nullValue": "\\N"}
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return load(spark, data_dir, "trail_records")
 
 
 def timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated events with a parsed time, materialised once in the shared folder.
+    """Deduplicated events with a parsed time."""
+    return ar.timed_events(records(spark, data_dir))
+
+
+def window_events(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+    """The given columns of the timed events, written once in the shared folder.
 
-    Every feature and window job reads this several times (rolling windows scan it three
-    times); materialising it keeps the one full shuffle of the records (the dedup) from being
-    repeated for each scan.
+    Rolling windows read their input several times; the copy keeps the deduplication from being
+    repeated for each, and holds no more than the windows need.
     """
-    return cut_lineage(ar.timed_events(records(spark, data_dir)))
+    return cut_lineage(timed_events(spark, data_dir).select(*columns), "events")
 
 
 def scan_audit_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +80,8 @@ def agent_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_behavior_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user behaviour over each event and its nine predecessors."""
-    events = timed_events(spark, data_dir).select(
-        "event_id", "user_name", "event_time", "is_error", "region", "event_source", "event_name",
+    events = window_events(
+        spark, data_dir, "event_id", "user_name", "event_time", "is_error", "region", "event_source", "event_name",
         *feat.operation_columns(),
     )
     rolled = rolling_behavior(events)
@@ -86,8 +94,8 @@ def rolling_behavior_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Security label of every timed event from its rolling behaviour."""
-    events = timed_events(spark, data_dir).select(
-        "event_id", "user_name", "event_time", "is_error", "error_code", "region", "event_source", "event_name",
+    events = window_events(
+        spark, data_dir, "event_id", "user_name", "event_time", "is_error", "error_code", "region", "event_source", "event_name",
         *feat.operation_columns(),
     )
     return rolling_behavior(events).select("event_id", "user_name", security_label().alias("security_label"))
@@ -95,7 +103,7 @@ def label_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table computed from the delivered records (not persisted)."""
-    return feature_table(timed_events(spark, data_dir))
+    return feature_table(window_events(spark, data_dir, *EVENT_PART))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +120,14 @@ def feature_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "feature-table-io")
     rows = feature_rows(spark, data_dir)
     rows.write.mode("errorifexists").parquet(f"{base}/parquet")
-    rows.write.mode("errorifexists").option("header", True).csv(f"{base}/csv")
+    rows.write.mode("errorifexists").options(**FEATURE_CSV).csv(f"{base}/csv")
     back = spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(f"{base}/parquet")
     return back.select("event_id", "event_time", "user_name", "error_rate", "events_per_minute", "security_label")
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reload a header CSV copy of the feature table with the fixed schema."""
-    return spark.read.schema(FEATURE_TABLE_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(FEATURE_TABLE_SCHEMA).options(**FEATURE_CSV, multiLine=True).csv(path)
 
 
 def sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,11 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and return it read back.
 
     Later reads of the table get column pruning and filter pushdown, and the lineage behind it
-    is never recomputed, even when executors are lost.
+    is never recomputed, even when executors are lost. The table goes when the session's process ends.
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    jvm, hadoop = df.sparkSession._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    table = jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(hadoop).deleteOnExit(table)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailsight.functions.jsontext import is_json_object
 from trailsight.sources.audit_records import RECORD_SCHEMA
 
 LOOKUP_EVENT_COLUMNS = [
@@ -26,7 +27,7 @@ def scan_lookup_events(pages: DataFrame) -> DataFrame:
     text = F.col("e.CloudTrailEvent")
     parsed = e.select(
         "page_file", "e",
-        F.json_object_keys(text).isNotNull().alias("parsed_ok"),
+        is_json_object(text).alias("parsed_ok"),
         F.from_json(text, RECORD_SCHEMA).alias("r"),
     )
     ok = F.col("parsed_ok")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailsight.functions import rules
+from trailsight.functions.jsontext import is_json_array, is_json_object
 from trailsight.sources.audit_records import RECORD_SCHEMA
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -35,7 +36,7 @@ def stream_ingest(envelopes: DataFrame) -> DataFrame:
 
 
 def detail_ok(detail: Column) -> Column:
-    return F.json_object_keys(detail).isNotNull()
+    return is_json_object(detail)
 
 
 def stream_feature_vector(detail: Column) -> Column:
@@ -81,7 +82,7 @@ def item_matrix(item: Column) -> Column:
 
 def request_items(inputs: Column) -> Column:
     """Items of a request: X's elements when X[0] is an array, else X itself; null if X is no array."""
-    x = F.from_json(inputs, "array<string>")
+    x = F.when(is_json_array(inputs), F.from_json(inputs, "array<string>"))
     listed = (F.size(x) > 0) & _is_array_text(F.element_at(x, 1))
     return F.when(x.isNull(), F.lit(None).cast("array<string>")) \
         .when(F.coalesce(listed, F.lit(False)), x).otherwise(F.array(inputs))
@@ -142,7 +143,7 @@ def alerts(records: DataFrame, threshold: float = 1.01) -> DataFrame:
 def quarantine(routed: DataFrame) -> DataFrame:
     """Messages that cannot be scored: unparseable detail or inputs, with the reason."""
     bad_detail = (F.col("source") == "eventbridge") & ~detail_ok(F.col("detail"))
-    bad_inputs = (F.col("source") == "api") & F.from_json(F.col("inputs"), "array<string>").isNull()
+    bad_inputs = (F.col("source") == "api") & ~is_json_array(F.col("inputs"))
     return routed.where(bad_detail | bad_inputs).select(
         "delivery_seq", F.when(bad_detail, F.lit("unparseable_detail")).otherwise(F.lit("unparseable_inputs"))
         .alias("reason"))
