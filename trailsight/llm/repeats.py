@@ -211,7 +211,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int = 400, max_variants: int = 5
         "repeat-blocks",
     )
     cores = blocks.groupBy("core").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
-    shared = blocks.join(cores.where("n > 1").drop("n"), "core")
+    # written first, so that the join deals out both sides itself and can split a core that is very frequent
+    shared = blocks.join(cut_lineage(cores.where("n > 1").drop("n"), "repeat-cores"), "core")
     whole = _span(F.col("start").cast("long"), F.col("windows") + F.lit(min_bytes - 1))
     alike = shared.where("low = high").select("doc", whole)
 
