@@ -156,7 +156,7 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.count("*").alias("n"), F.array(*(pick(o)["text_key"] for o in orders for pick in (F.min, F.max))).alias("leaders")
     ).where("n > 1")
     pairs = cut_lineage(
-        banded.join(leaders.drop("n"), "band")
+        banded.join(cut_lineage(leaders.drop("n"), "leaders"), "band")  # written first, so that Spark can split a large bucket
         .select(F.col("text_key").alias("x"), F.explode("leaders").alias("y")).where("x != y")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
         "candidates",
