@@ -30,23 +30,37 @@ class WordTokenizer:
     For tokenizers that drop white space, so that a text's ids are those of its words.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 300_000):
+    BETWEEN = "\x01"  # has a token of its own, which no text without it gets
+
+    def __init__(self, vocabulary: str, remember: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
         self.remember = remember
-
-    def encode(self, data: bytes) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        words = data.split()
+        (self.between,) = self._ids(self.BETWEEN)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Look up many words in one call, with a mark between them."""
+        marked = [w for w in words if self.BETWEEN.encode() in w]
+        plain = [w for w in words if self.BETWEEN.encode() not in w]
+        self.known.update((w, np.array(self._ids(w.decode()), "<u4").tobytes()) for w in marked)
+        if plain:
+            ids = np.array(self._ids(f" {self.BETWEEN} ".join(w.decode() for w in plain)), "<u4")
+            cuts = (np.flatnonzero(ids == self.between) * 4).tolist()
+            raw = ids.tobytes()
+            self.known.update((w, raw[a:b]) for w, a, b in zip(plain, [0, *(c + 4 for c in cuts)], [*cuts, len(raw)], strict=True))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > self.remember:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        if new:
-            encoded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, words))
+        words = [t.split() for t in texts]
+        self._learn(list(set().union(*words).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def _encode(vocabulary, end_id: int):
@@ -55,9 +69,9 @@ def _encode(vocabulary, end_id: int):
         tokenizer, end = WordTokenizer(vocabulary.value), np.array([end_id], "<u4").tobytes()
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = batch.slice(first, 500)
-                ids = [tokenizer.encode(x) + end for x in utf8_bytes(rows.column("text"))]
+            for first in range(0, batch.num_rows, 200):
+                rows = batch.slice(first, 200)
+                ids = [x + end for x in tokenizer.encode(list(utf8_bytes(rows.column("text"))))]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = before + np.cumsum(counts) - counts
                 before += int(counts.sum())
