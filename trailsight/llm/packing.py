@@ -8,6 +8,7 @@ either side.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -63,10 +64,16 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(vocabulary: str) -> WordTokenizer:
+    """The tokenizer of this worker process, with the words of the tasks before."""
+    return WordTokenizer(vocabulary)
+
+
 def _encode(vocabulary, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
-        tokenizer, end = WordTokenizer(vocabulary.value), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(vocabulary.value), np.array([end_id], "<u4").tobytes()
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
