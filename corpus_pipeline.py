@@ -34,8 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    found = decontamination.find_passages(docs, load(spark, data_dir, "benchmark"))
-    return docs.join(cut_lineage(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    key = unused_name(docs, "_document")  # ids can be null or repeated
+    keyed = docs.withColumn(key, content_key("doc_id", "text"))
+    found = decontamination.find_passages(keyed, load(spark, data_dir, "benchmark"), id_col=key)
+    return keyed.join(cut_lineage(found.select(key).distinct(), "leaks"), key, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
