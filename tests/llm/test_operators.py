@@ -228,6 +228,30 @@ def test_classes_match_brute_force(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(root))
 
 
+def test_links_that_no_leader_has_are_found(spark):
+    """Many texts lie around one, most pairs just under the threshold; some pairs besides are similar."""
+    rng = random.Random(9)
+    base = words(rng, 200).split()
+    texts = []
+    for _ in range(60):
+        copy = list(base)
+        for place in rng.sample(range(0, 200, 5), 7):
+            copy[place] = words(rng, 1) + "q"
+        near = list(copy)
+        near[rng.randrange(200)] = "zz"
+        texts += [" ".join(copy), " ".join(near[: rng.randint(185, 200)])]
+    keyed = spark.createDataFrame([((i, 0), t) for i, t in enumerate(texts)], "text_key struct<a:bigint,b:int>, text string")
+    every = spark.createDataFrame([((0, 0), (i, 0)) for i in range(1, len(texts))], "a struct<a:bigint,b:int>, b struct<a:bigint,b:int>")
+    alone = keyed.select(F.col("text_key").alias("node"), F.col("text_key").alias("root"))
+    pairs = near_duplicates.open_pairs(every, keyed, alone, 0.8)
+    found = {(r.a.a, r.b.a) for r in near_duplicates.similar_pairs(pairs, keyed, 0.8).collect()}
+    shingles = near_duplicates.Shingles()
+    units = [set(shingles.weighted(t.encode()).tolist()) for t in texts]
+    wanted = {(i, j) for j in range(len(texts)) for i in range(j) if len(units[i] & units[j]) >= 0.8 * len(units[i] | units[j])}
+    assert found == wanted and len(wanted) >= 60
+    assert pairs.count() < len(texts) ** 2 / 4
+
+
 def test_long_chain_becomes_one_class(spark):
     links = spark.range(40).selectExpr("id as a", "id + 1 as b")
     assert {r.root for r in near_duplicates.connected_classes(links).collect()} == {0}

@@ -7,7 +7,9 @@ signature are thrown, so the cost follows the number of shingles, not that times
 texts agree on a coordinate with the probability of their weighted Jaccard similarity.
 
 Texts that share a band of coordinates are candidates. Each is compared with a few leaders of its band's bucket, not
-with all of it, and the links that hold are followed to connected classes.
+with all of it, and the links that hold are followed to connected classes. Where a bucket still holds several classes,
+two of its texts may be similar though neither is similar to a leader. Their rarest shingles tell which texts of
+different classes can be, and those are compared too, so no link between classes is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
@@ -143,8 +145,8 @@ def connected_classes(links: DataFrame) -> DataFrame:
         before = state
 
 
-def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Links (a, b) between the keys of different ``texts`` (text_key, text) that are at least that similar."""
+def leader_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys: each text of a bucket with the bucket's leaders."""
     signed = cut_lineage(
         texts.mapInArrow(_signatures, "text_key struct<a:bigint,b:int>, bands array<bigint>").dropDuplicates(["text_key"]),
         "signatures",
@@ -155,16 +157,69 @@ def similar_texts(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     leaders = banded.groupBy("band").agg(
         F.count("*").alias("n"), F.array(*(pick(o)["text_key"] for o in orders for pick in (F.min, F.max))).alias("leaders")
     ).where("n > 1")
-    pairs = cut_lineage(
+    return cut_lineage(
         banded.join(cut_lineage(leaders.drop("n"), "leaders"), "band")  # written first, so that Spark can split a large bucket
         .select(F.col("text_key").alias("x"), F.explode("leaders").alias("y")).where("x != y")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
         "candidates",
     )
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Those ``pairs`` (a, b) whose texts are at least that similar."""
+    side = lambda name: texts.select(F.col("text_key").alias(name), F.col("text").alias(f"text_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b")
+
+
+def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shingles = Shingles()
+    for batch in batches:
+        units = pa.array([shingles.weighted(x).view(np.int64) for x in utf8_bytes(batch.column("text"))], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("root"), units], names=["text_key", "root", "units"])
+
+
+def open_pairs(pairs: DataFrame, texts: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different classes that may be similar, though their bucket's leaders did not link them.
+
+    Similar texts share all but a small part of their shingles. With each text's shingles in order from rare to
+    frequent, the first that two similar texts share must leave enough behind it in both. Texts whose rarest
+    shingles are their own therefore pair with none, and the texts of one class never pair with each other.
+    """
+    classed = texts.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y")))).alias("p")).select("p.*")
+    side = lambda name: classed.select(F.col("text_key").alias(name), F.col("root").alias(f"root_{name}"))
+    apart = both.join(side("x"), "x").join(side("y"), "y").where("root_x != root_y").select("x").distinct()
+    # a bucket of several classes has a leader that is apart from some text, and all its texts were paired with that leader
+    undecided = both.join(apart, "x", "left_semi").select(F.explode(F.array("x", "y")).alias("text_key")).distinct()
+
+    units = cut_lineage(
+        classed.join(undecided, "text_key", "left_semi").select("text_key", "root", "text")
+        .mapInArrow(_units, "text_key struct<a:bigint,b:int>, root struct<a:bigint,b:int>, units array<bigint>"),
+        "shingles",
+    ).select("text_key", "root", F.size("units").alias("size"), F.explode("units").alias("unit"))
+    shared = units.groupBy("unit", "root").agg(F.count("*").alias("n")).groupBy("unit").agg(
+        F.sum("n").alias("n"), F.count("*").alias("classes"), F.max(F.struct("n", "root"))["root"].alias("main")
+    ).where("n > 1")
+    rare_last = Window.partitionBy("text_key").orderBy(F.desc("n"), F.desc("unit"))
+    places = cut_lineage(
+        units.join(shared, "unit").withColumn("left", F.row_number().over(rare_last))  # shared shingles from this one on
+        .where((F.col("classes") > 1) & (F.col("left") >= threshold * F.col("size") - 1e-6)).drop("n", "classes"),
+        "rare-shingles",
+    )
+    x, y = places.where("root != main").alias("x"), places.alias("y")
+    enough = F.least("x.left", "y.left") >= threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    met = x.join(y, (F.col("x.unit") == F.col("y.unit")) & (F.col("x.root") != F.col("y.root")) & enough)
+    return met.select(F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b")).distinct()
+
+
+def text_classes(texts: DataFrame, threshold: float) -> DataFrame:
+    """(node, root) for each of the ``texts`` (text_key, text) that is similar to another: the least key of its class."""
+    pairs = leader_pairs(texts)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
     known = cut_lineage(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]), "candidate-texts")
-    side = lambda name: known.select(F.col("text_key").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similarity("text_a", "text_b") >= threshold).select("a", "b")
+    roots = connected_classes(similar_pairs(pairs, known, threshold))
+    more = similar_pairs(open_pairs(pairs, known, roots, threshold), known, threshold)
+    return connected_classes(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -175,7 +230,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = keyed.select("id", content_key("text").alias("text_key"), "text")
-    roots = connected_classes(similar_texts(keyed.select("text_key", "text"), threshold))
+    roots = text_classes(keyed.select("text_key", "text"), threshold)
     ids = keyed.groupBy("text_key").agg(F.min("id").alias("least_id"))
     classed = ids.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
     least = classed.groupBy("root").agg(F.min("least_id").alias("class_id"), F.min(F.struct(F.col("least_id").isNull(), "least_id", "text_key"))["text_key"].alias("kept"))
