@@ -3,6 +3,7 @@
 import pytest
 
 from trailsight.ml import preparation as prep
+from trailsight.operators.rolling import sequence_ends, sliding_sequences
 from trailsight.plans import detection, evaluation, training_data
 
 
@@ -32,3 +33,11 @@ def test_record_scan_reads_only_needed_columns(spark, small_dir):
 def test_rolling_window_limits_tails_before_shuffle(spark, small_dir):
     plan = _plan(training_data.rolling_behavior_table(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_sequence_ends_are_those_of_the_sequences(spark, odd_dir):
+    features = training_data.feature_rows(spark, odd_dir)
+    ends = sequence_ends(features)
+    runs = sliding_sequences(features).select(ends.columns)
+    assert ends.count() > 0
+    assert ends.exceptAll(runs).count() == runs.exceptAll(ends).count() == 0

@@ -189,3 +189,10 @@ def sliding_sequences(labelled: DataFrame, key: str = "user_name", length: int =
         "event_index", "_ctx",
     )
     return out.where(~F.col("_ctx") & (F.col("event_index") >= length - 1)).drop("_ctx", "event_index")
+
+
+def sequence_ends(labelled: DataFrame, key: str = "user_name", length: int = rules.SEQUENCE_LENGTH) -> DataFrame:
+    """User, last event, its time and label of every run that :func:`sliding_sequences` gives, without a second window."""
+    return labelled.where(F.col("event_index") >= length - 1).select(
+        key, F.col("event_id").alias("end_event_id"), F.col("event_time").alias("end_time"), F.col("security_label").alias("label")
+    )

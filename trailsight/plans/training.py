@@ -14,7 +14,7 @@ from trailsight.ml import preparation as prep
 from trailsight.ml import training as tr
 from trailsight.ml.scorers import MlpScorer
 from trailsight.operators import evaluation as ev
-from trailsight.operators.rolling import sliding_sequences
+from trailsight.operators.rolling import sequence_ends
 from trailsight.plans.training_data import feature_rows
 from trailsight.session import cut_lineage, ensure_utc, fresh_dir, job_dir
 from trailsight.sources import audit_records as ar
@@ -56,7 +56,7 @@ def classes_for(sequences: DataFrame, label_col: str = "label") -> list[str]:
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class code of every training sequence's label and its decoded name."""
-    seqs = sliding_sequences(feature_rows(spark, data_dir))
+    seqs = sequence_ends(feature_rows(spark, data_dir))
     classes = classes_for(seqs)
     code = prep.label_code(F.col("label"), classes)
     return seqs.select("end_event_id", "label", code.alias("label_code"), prep.decode_label(code, classes).alias("decoded"))
@@ -70,12 +70,12 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs = sliding_sequences(feature_rows(spark, data_dir))
+    seqs = sequence_ends(feature_rows(spark, data_dir))
     return prep.stratified_split(seqs).select("end_event_id", "label", "split")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs = sliding_sequences(feature_rows(spark, data_dir))
+    seqs = sequence_ends(feature_rows(spark, data_dir))
     return prep.temporal_split(seqs).select("end_event_id", "user_name", "end_time", "label", "split")
 
 

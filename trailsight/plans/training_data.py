@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trailsight.operators import features as feat
 from trailsight.operators import reporting
 from trailsight.operators.feature_table import EVENT_PART, FEATURE_TABLE_SCHEMA, feature_table
-from trailsight.operators.rolling import rolling_behavior, security_label, sliding_sequences
+from trailsight.operators.rolling import rolling_behavior, security_label, sequence_ends, sliding_sequences
 from trailsight.session import cut_lineage, ensure_utc
 from trailsight.sources import audit_records as ar
 from trailsight.sources.tables import load
@@ -186,7 +186,7 @@ def monthly_label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.sequence_distribution(sequences(spark, data_dir))
+    return reporting.sequence_distribution(sequence_ends(feature_rows(spark, data_dir)))
 
 
 SUMMARY_TABLES = {
