@@ -125,6 +125,25 @@ def test_passages_are_found_with_edits(spark):
     assert decontamination.find_passages(documents(spark, texts), bench.where("item_id > 90")).collect() == []
 
 
+@pytest.mark.parametrize("size", [50, 60, 81, 120, 233, 900])
+def test_passages_equal_brute_force(spark, size):
+    """Items anywhere in a text, with edits up to the limit."""
+    rng = random.Random(size)
+    items = [words(rng, size)[:size].replace(" ", "_") for _ in range(12)]
+    texts = []
+    for i, item in enumerate(items):  # made up for the test: edits at random, or as far apart as they can be
+        inside, edits = list(item), int(0.15 * size) * (i % 4) // 3
+        for k in range(edits):
+            at = (2 * k + 1) * size // (2 * edits) if i % 2 else rng.randrange(size)
+            inside[at] = rng.choice(["", "z", item[at] + "y"])
+        texts.append(words(rng, 30) + "".join(inside) + words(rng, 30))
+    bench = spark.createDataFrame([*enumerate(items), (98, " \n")], "item_id long, text string")
+    found = decontamination.find_passages(documents(spark, texts), bench).collect()
+    best = {(i, j): decontamination.best_match(b.encode(), t.encode())[0] for i, t in enumerate(texts) for j, b in enumerate(items)}
+    wanted = {pair for pair, distance in best.items() if distance <= int(0.15 * size)}
+    assert {(r.doc_id, r.item_id) for r in found} == wanted and wanted >= {(i, i) for i in range(12)}
+
+
 # archives
 
 

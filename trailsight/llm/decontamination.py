@@ -1,12 +1,11 @@
 """Benchmark passages in a corpus, edits included.
 
-Edit distance is hard to search for, Hamming distance is not. The CGK embedding turns one into the other:
-a pointer walks over a string, is written out at each step, and moves on or waits as a random bit for the
-step and the byte under it says. Two strings that differ by few edits soon walk in step again, so their
-outputs agree in most places. Sampled outputs make a key for locality-sensitive hashing, and several
-independent walks reach the wanted recall. Items are indexed from each of their bytes on; texts are looked
-up at every ``stride`` bytes, so a passage meets the index whatever its position. Each candidate is then
-verified on a window of the item's own size, by exact edit distance.
+No passage within the allowed edits is missed. An item that may have k edits is given k + 1 seeds, short
+strings that don't overlap: k edits can't touch all of them, so one is in the text unchanged. Seeds are
+placed where the item is least like the others, and texts are looked up at every byte. Seeds that lie side
+by side form groups. By the same count, some group of g seeds has fewer than g edits, so a seed that is met
+counts only if its group is there too, which is computed for many places at once. What is left is verified
+on a window of the item's own size, by exact edit distance.
 """
 
 from __future__ import annotations
@@ -22,61 +21,148 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from trailsight.llm.columns import utf8_bytes
 
-WIDTH = 48  # bytes that a walk covers
-STRIDE = 32
-WALKS = 3
-SAMPLES = 16  # outputs of a walk in its key
+SEED = 8  # most bytes in a seed
+GROUP = 64  # most bytes in a group, one for each bit of a word
+MARGIN = 2 * GROUP  # zero bytes around texts, so that groups can be compared at their ends
+SECTION = 400  # bytes of an item whose seeds are placed together
 #: lower case, and one kind of white space; lengths stay
 PLAIN = bytes(32 if b in b"\t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def walk_keys(data: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
-    """The key of the walk from each start; ``data`` has WIDTH bytes after the last."""
-    rng = np.random.default_rng(seed)
-    steps = np.sort(rng.choice(2 * WIDTH, SAMPLES, replace=False))
-    moves = rng.integers(0, 2, (2 * WIDTH, 256), np.int64)
-    at, end, key = starts.copy(), starts + WIDTH, np.full(len(starts), seed, np.uint64)
-    for step in range(steps[-1] + 1):
-        byte = data[at]
-        if step in steps:
-            key = (key ^ np.where(at < end, byte, 0).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(32)
-        at += moves[step][byte]
-        np.minimum(at, end, out=at)
-    return key
+def strings_at(data: np.ndarray, begin: int, end: int) -> np.ndarray:
+    """The SEED bytes from each position on, as one number; ``data`` has as many after ``end``."""
+    return np.ndarray(end - begin, "<u8", data, begin, (1,)).astype(np.uint64)
+
+
+def first_bytes(strings: np.ndarray, size: int) -> np.ndarray:
+    return strings & np.uint64(2 ** (8 * size) - 1)
+
+
+def place_seeds(cost: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """(start, size) of ``n`` seeds that don't overlap, with the least sum of ``cost[size - 1, start]``."""
+    m = cost.shape[1]
+    best, sizes = np.zeros(m + 1), []
+    for _ in range(n):
+        after, size = np.full(m + 1, np.inf), np.zeros(m + 1, np.int64)
+        for k in range(1, min(SEED, m) + 1):
+            total = best[: m - k + 1] + cost[k - 1, : m - k + 1]
+            less = total < after[k:]
+            after[k:][less], size[k:][less] = total[less], k
+        best = np.minimum.accumulate(after)
+        size[best < after] = 0  # no seed ends here
+        sizes.append(size)
+    seeds, end = [], m
+    for size in reversed(sizes):
+        while size[end] == 0:
+            end -= 1
+        k = int(size[end])
+        end -= k
+        seeds.append((end, k))
+    return seeds[::-1]
+
+
+def group_seeds(seeds: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """Seeds side by side in groups of at most GROUP bytes."""
+    if seeds[-1][0] + seeds[-1][1] - seeds[0][0] <= GROUP:
+        return [seeds]
+    half = len(seeds) // 2
+    return group_seeds(seeds[:half]) + group_seeds(seeds[half:])
 
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Keys of a block of items, sorted, with the item and the offset of each."""
+    """Seeds of a block of items, and the groups they belong to."""
 
     items: list[bytes]
-    keys: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
+    keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by size: a table of hashes, sorted keys, their seeds
+    seeds: np.ndarray  # item, offset in the item, group, offset in the group
+    groups: np.ndarray  # bytes, edits allowed
+    places: np.ndarray  # for each group and the last six bits of a byte, the places in the group that have them
 
     @staticmethod
-    def build(items: list[bytes]) -> PassageIndex:
-        lengths = np.array([max(len(x) - WIDTH + 1, 0) for x in items], np.int64)
-        item = np.repeat(np.arange(len(items)), lengths)
-        offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        begin = np.cumsum([0, *map(len, items)])[:-1]
-        data = np.frombuffer(b"".join(items) + bytes(WIDTH + 1), np.uint8)
-        keys = np.concatenate([walk_keys(data, begin[item] + offset, seed) for seed in range(WALKS)])
-        order = np.argsort(keys, kind="stable")
-        return PassageIndex(items, keys[order], np.tile(item, WALKS)[order].astype(np.int32), np.tile(offset, WALKS)[order].astype(np.int32))
-
-    def candidates(self, data: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
-        """(item, where it would begin in ``data``) for all keys that the texts share with the index."""
-        found: set[tuple[int, int]] = set()
-        for seed in range(WALKS):
-            keys = walk_keys(data, starts, seed)
-            low = np.searchsorted(self.keys, keys)
-            hit = np.flatnonzero(self.keys[np.minimum(low, len(self.keys) - 1)] == keys) if len(self.keys) else []
-            for k in hit:
-                same = slice(low[k], np.searchsorted(self.keys, keys[k], "right"))
-                found.update(zip(self.item[same].tolist(), (starts[k] - self.offset[same]).tolist()))
-        return found
+    def build(items: list[bytes], max_share: float) -> PassageIndex:
+        data = np.frombuffer(b"".join(items) + bytes(SEED), np.uint8)
+        strings = strings_at(data, 0, len(data) - SEED)
+        cost = np.empty((SEED, len(strings)))
+        for size in range(1, SEED + 1):
+            _, same, count = np.unique(first_bytes(strings, size), return_inverse=True, return_counts=True)
+            cost[size - 1] = count[same] - 1 + 2.0 ** (3 - size)
+        seeds, sizes, keys, groups, places, begin = [], [], [], [], [], 0
+        for i, item in enumerate(items):
+            m, n = len(item), int(max_share * len(item)) + 1
+            parts, own = -(-m // SECTION), []
+            for k in range(parts):
+                low, high = m * k // parts, m * (k + 1) // parts
+                here = place_seeds(cost[:, begin + low : begin + high], n * (k + 1) // parts - n * k // parts)
+                own += [(low + start, size) for start, size in here]
+            for group in group_seeds(own):
+                first, end = group[0][0], sum(group[-1])
+                for start, size in group:
+                    seeds.append((i, start, len(groups), start - first))
+                    sizes.append(size)
+                    keys.append(int.from_bytes(item[start : start + size], "little"))
+                groups.append((end - first, len(group) - 1))
+                # a group fills the upper bits of its words; the lower ones fit any byte
+                has = np.full(64, 2 ** (GROUP - end + first) - 1, np.uint64)
+                for bit, byte in enumerate(item[first:end], GROUP - end + first):
+                    has[byte & 63] |= np.uint64(1 << bit)
+                places.append(has)
+            begin += m
+        sizes, keys = np.array(sizes), np.array(keys, np.uint64)
+        bits = min((32 * len(keys)).bit_length(), 24)
+        by_size = {}
+        for size in np.unique(sizes).tolist():
+            of_size = np.flatnonzero(sizes == size)
+            of_size = of_size[np.argsort(keys[of_size], kind="stable")]
+            known = np.zeros(1 << bits, bool)
+            known[hashes(keys[of_size], known)] = True
+            by_size[size] = known, keys[of_size], of_size
+        return PassageIndex(items, by_size, np.array(seeds), np.array(groups), np.array(places))
+
+    def candidates(self, data: np.ndarray, step: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(seeds, their positions) in ``data`` whose groups are there too; MARGIN bytes at both ends are no text."""
+        for begin in range(MARGIN, len(data) - MARGIN, step):
+            strings = strings_at(data, begin, min(begin + step, len(data) - MARGIN))
+            for size, (known, keys, seeds) in self.keys.items():
+                here = first_bytes(strings, size)
+                at = np.flatnonzero(known[hashes(here, known)])
+                low, high = (np.searchsorted(keys, here[at], side) for side in ("left", "right"))
+                at, low, count = (x[high > low] for x in (at, low, high - low))
+                for part in range(0, len(at), 1 << 13):
+                    n = count[part : part + (1 << 13)]
+                    nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    seed = seeds[np.repeat(low[part : part + (1 << 13)], n) + nth]
+                    position = begin + np.repeat(at[part : part + (1 << 13)], n)
+                    near = self.has_group(data, seed, position)
+                    yield seed[near], position[near]
+
+    def has_group(self, data: np.ndarray, seed: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """Whether each seed's group is around its position with no more edits than allowed, or seems to be.
+
+        This is ``best_match`` for many groups at once. It compares six bits of each byte.
+        """
+        if not len(seed):
+            return np.zeros(0, bool)
+        group = self.seeds[seed, 2]
+        size, edits = self.groups[group].T
+        at, row = position - self.seeds[seed, 3] - edits, group * 64
+        places, one, top = self.places.ravel(), np.uint64(1), np.uint64(GROUP - 1)
+        up, down = ~np.uint64(0) << (GROUP - size).astype(np.uint64), np.zeros(len(seed), np.uint64)
+        distance, least = size.copy(), size.copy()
+        for k in range(int((size + 2 * edits).max())):
+            eq = places[row + (data[at + k] & 63)]
+            x = (((eq & up) + up) ^ up) | eq | down
+            plus, minus = down | ~(x | up), up & x
+            distance += (plus >> top).view(np.int64) - (minus >> top).view(np.int64)
+            np.minimum(least, distance, out=least)
+            plus, minus, eq = plus << one, minus << one, eq | down
+            up, down = minus | ~(eq | plus), plus & eq
+        return least <= edits
+
+
+def hashes(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where each key belongs in a table whose length is a power of two."""
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - len(table).bit_length())
 
 
 def best_match(item: bytes, text: bytes) -> tuple[int, int]:
@@ -127,12 +213,7 @@ def _search(index, max_share: float):
                     size += len(texts[last])
                     last += 1
                 part = texts[first:last]
-                begin = np.cumsum([0, *map(len, part)])
-                starts = [np.r_[np.arange(b, e - WIDTH, STRIDE), e - WIDTH] for b, e in zip(begin[:-1], begin[1:]) if e - b >= WIDTH]
-                if starts:
-                    data = np.frombuffer(b"".join(part) + bytes(WIDTH + 1), np.uint8)
-                    found = known.candidates(data, np.concatenate(starts))
-                    rows += _verified(found, part, begin, first, known.items, max_share)
+                rows += _verified(known, part, first, max_share)
                 first = last
             doc, item, start, length, distance = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
@@ -144,18 +225,21 @@ def _search(index, max_share: float):
     return run
 
 
-def _verified(found, part, begin, first, items, max_share) -> Iterator[tuple]:
+def _verified(known: PassageIndex, part: list[bytes], first: int, max_share: float) -> Iterator[tuple]:
     """Matches without repeats: one for each place where an item lies."""
-    placed: dict[tuple[int, int], int] = {}
-    for item, at in sorted(found):
+    begin = MARGIN + np.cumsum([0, *map(len, part)])
+    data = np.frombuffer(bytes(MARGIN) + b"".join(part) + bytes(MARGIN), np.uint8)
+    found: set[tuple[int, int, int]] = set()
+    for seed, position in known.candidates(data):
+        item, offset = known.seeds[seed, :2].T
+        doc = np.searchsorted(begin, position, "right") - 1
         # an item may seem to begin before its text when the front of it is missing
-        doc = int(np.searchsorted(begin, at + len(items[item]) // 2, "right")) - 1
-        doc = min(max(doc, 0), len(part) - 1)
-        limit = int(max_share * len(items[item]))
-        local = at - int(begin[doc])
-        if local < placed.get((item, doc), -(10**9)):
+        found.update(zip(item.tolist(), doc.tolist(), (position - offset - begin[doc]).tolist()))
+    placed: dict[tuple[int, int], int] = {}
+    for item, doc, at in sorted(found):
+        if at < placed.get((item, doc), -(10**9)):
             continue
-        match = verify(items[item], part[doc], local, limit)
+        match = verify(known.items[item], part[doc], at, int(max_share * len(known.items[item])))
         if match:
             start, end, distance = match
             placed[item, doc] = start + (end - start) // 2
@@ -168,21 +252,23 @@ def find_passages(
 ) -> DataFrame:
     """Where benchmark items lie in documents: ``id_col``, ``item_col``, start, length (bytes), distance.
 
-    An item is found if a stretch of a document has at most ``max_share`` of its length in edits; case and
-    kinds of white space don't count. The items are a query set: they are sent to all tasks in blocks of at
-    most ``block_bytes`` of text (or one item), and the documents are read once for each block. Null items,
-    and those shorter than 48 bytes, which common phrases would match, are never found; a null text holds
-    none. Repeated rows of either table give repeated matches.
+    An item is found wherever a stretch of a document has at most ``max_share`` of its length in edits, which
+    is under a half; case and kinds of white space don't count. The items are a query set: they are sent to
+    all tasks in blocks of at most ``block_bytes`` of text (or one item), and the documents are read once for
+    each block. Null items, and those shorter than 48 bytes, are never found; a null text holds none.
+    Repeated rows of either table give repeated matches.
     """
+    if not 0 <= max_share < 0.5:
+        raise ValueError("max_share must be at least 0 and under a half")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = StructType([texts.schema["id"], StructField("item", IntegerType()), *(StructField(c, LongType()) for c in ("start", "length", "distance"))])
     item_schema = StructType([StructField("item", IntegerType()), StructField("found_id", items.schema[item_col].dataType)])
-    rows = items.where(F.octet_length(item_text_col) >= WIDTH).select(F.col(item_col), F.col(item_text_col))
+    rows = items.where(F.octet_length(item_text_col) >= 48).select(F.col(item_col), F.col(item_text_col))
 
     result = None
     for block in _blocks(rows.toLocalIterator(), block_bytes):
-        index = spark.sparkContext.broadcast(PassageIndex.build([text for _, text in block]))
+        index = spark.sparkContext.broadcast(PassageIndex.build([text for _, text in block], max_share))
         names = spark.createDataFrame([(i, name) for i, (name, _) in enumerate(block)], item_schema)
         found = texts.mapInArrow(_search(index, max_share), schema).join(F.broadcast(names), "item").select(
             F.col("id").alias(id_col), F.col("found_id").alias(item_col), "start", "length", "distance"
