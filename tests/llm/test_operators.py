@@ -125,9 +125,9 @@ def test_passages_are_found_with_edits(spark):
     assert decontamination.find_passages(documents(spark, texts), bench.where("item_id > 90")).collect() == []
 
 
-@pytest.mark.parametrize("size", [50, 60, 81, 120, 233, 900])
+@pytest.mark.parametrize("size", [5, 20, 50, 60, 81, 120, 233, 900])
 def test_passages_equal_brute_force(spark, size):
-    """Items anywhere in a text, with edits up to the limit."""
+    """Items of any length, anywhere in a text, with edits up to the limit."""
     rng = random.Random(size)
     items = [words(rng, size)[:size].replace(" ", "_") for _ in range(12)]
     texts = []

@@ -255,7 +255,7 @@ def find_passages(
     An item is found wherever a stretch of a document has at most ``max_share`` of its length in edits, which
     is under a half; case and kinds of white space don't count. The items are a query set: they are sent to
     all tasks in blocks of at most ``block_bytes`` of text (or one item), and the documents are read once for
-    each block. Null items, and those shorter than 48 bytes, are never found; a null text holds none.
+    each block. Items of any length are found, but null and blank ones never; a null text holds none.
     Repeated rows of either table give repeated matches.
     """
     if not 0 <= max_share < 0.5:
@@ -264,7 +264,7 @@ def find_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = StructType([texts.schema["id"], StructField("item", IntegerType()), *(StructField(c, LongType()) for c in ("start", "length", "distance"))])
     item_schema = StructType([StructField("item", IntegerType()), StructField("found_id", items.schema[item_col].dataType)])
-    rows = items.where(F.octet_length(item_text_col) >= 48).select(F.col(item_col), F.col(item_text_col))
+    rows = items.where(F.col(item_text_col).rlike(r"\S")).select(F.col(item_col), F.col(item_text_col))
 
     result = None
     for block in _blocks(rows.toLocalIterator(), block_bytes):
