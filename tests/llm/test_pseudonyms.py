@@ -56,6 +56,12 @@ def test_equal_values_stay_linked_under_one_key(spark):
     assert run(spark, texts, "other")[1][0] != second[0]
 
 
+def test_tokens_are_found_in_either_case(spark):
+    token = "11acdfb36bb72224148e6160f674b4be45601bff"  # made up for the test
+    (lower, _), (upper, n), (mixed, _) = run(spark, [token, token.upper(), token[:20].upper() + token[20:]])
+    assert n == 1 and lower != token and upper == lower.upper() and mixed == lower
+
+
 def test_permutation_of_dates_has_no_collisions(spark):
     days = spark.range(3000).select("id", F.expr("cast(date_add(date'1990-01-01', cast(id as int)) as string)").alias("text"))
     assert pseudonymize(days, "k").select("text").distinct().count() == 3000

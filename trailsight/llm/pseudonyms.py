@@ -17,7 +17,7 @@ from trailsight.llm.columns import unused_name
 #: What is looked for, in order of preference where two could begin at one character.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "token": r"(?<![0-9A-Za-z])(?=[0-9]*+[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "token": r"(?<![0-9A-Za-z])(?=[0-9]*+[A-Fa-f])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])",
     "address": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "iso_date": r"(?<![\d-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
     "day_date": r"(?<![\d./])\d\d[./]\d\d[./](?:19|20)\d\d(?![\d/])",
@@ -141,7 +141,9 @@ def email(found: Column, key: str) -> Column:
 
 
 def token(found: Column, key: str) -> Column:
-    return F.substr(F.sha2(F.concat_ws(":", F.lit(key), F.lit("token"), found), 256), F.lit(1), F.length(found))
+    """Upper case stays upper case; a token is the same value in either."""
+    digest = F.substr(F.sha2(F.concat_ws(":", F.lit(key), F.lit("token"), F.lower(found)), 256), F.lit(1), F.length(found))
+    return F.when(found == F.upper(found), F.upper(digest)).otherwise(digest)
 
 
 def pseudonym(found: Column, key: str) -> Column:
