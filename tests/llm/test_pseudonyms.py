@@ -67,6 +67,14 @@ def test_permutation_of_dates_has_no_collisions(spark):
     assert pseudonymize(days, "k").select("text").distinct().count() == 3000
 
 
+def test_every_day_of_two_centuries_is_permuted(spark):
+    days = spark.range(73049).selectExpr("cast(date_add(date'1900-01-01', cast(id as int)) as string) as day", "day as text")
+    moved = pseudonymize(days, "k", count_col="n").agg(
+        F.countDistinct("text"), F.min("text"), F.max("text"), F.sum(F.when(~F.substring("day", 1, 4).between("1902", "2097"), F.col("n")))
+    ).first()
+    assert moved[:3] == (73049, "1900-01-01", "2099-12-31") and moved[3] > 1450  # of 1,460; a day may be its own pseudonym
+
+
 def test_other_columns_stay(spark):
     df = spark.createDataFrame([("1.2.3.4", "a", "b")], "text string, _matches string, _changed string")
     row = pseudonymize(df, "k").first()

@@ -27,8 +27,8 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 ROUNDS = 8
-FIRST_DAY = "1902-01-01"  # with 2097-12-31, 147 * 487 days
-DAYS = (147, 487)
+FIRST_DAY = "1900-01-01"  # to 2099-12-31, 17 * 4297 days
+DAYS = (17, 4297)
 
 
 def let(value: Column, use) -> Column:
@@ -42,7 +42,7 @@ def keyed_number(key: str, *parts: Column | str) -> Column:
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
 
-def permute(high: Column, low: Column, high_size: Column, low_size: Column, key: str, kind: str, use) -> Column:
+def permute(high: Column, low: Column, high_size: Column, low_size: Column, key: str, kind: str, use, rounds: int = ROUNDS) -> Column:
     """``use(a, b)`` of a keyed permutation of all pairs with high < high_size and low < low_size.
 
     This is a Feistel network: each round moves one half by a keyed function of the other, modulo its size,
@@ -54,7 +54,7 @@ def permute(high: Column, low: Column, high_size: Column, low_size: Column, key:
         return F.struct(state["b"].alias("a"), moved.alias("b"), state["next"].alias("size"), state["size"].alias("next"))
 
     start = F.struct(*(x.cast("long").alias(n) for x, n in ((high, "a"), (low, "b"), (high_size, "size"), (low_size, "next"))))
-    return let(F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step), lambda x: use(x["a"], x["b"]))
+    return let(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step), lambda x: use(x["a"], x["b"]))
 
 
 def permute_digits(digits: Column, key: str, kind: str) -> Column:
@@ -106,7 +106,9 @@ def date(found: Column, pattern: Column, key: str) -> Column:
 
     def replace(day: Column) -> Column:
         write = lambda a, b: F.call_function("date_format", F.date_add(first, (a * DAYS[1] + b).cast("int")), pattern)
-        moved = permute((day / DAYS[1]).cast("long"), F.pmod(day, F.lit(DAYS[1])), F.lit(DAYS[0]), F.lit(DAYS[1]), key, "date", write)
+        high, low = (day / DAYS[1]).cast("long"), F.pmod(day, F.lit(DAYS[1]))
+        # the small half mixes little in each round
+        moved = permute(high, low, F.lit(DAYS[0]), F.lit(DAYS[1]), key, "date", write, 2 * ROUNDS)
         return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(found)
 
     return let(F.datediff(F.try_to_timestamp(found, pattern).cast("date"), first), replace)
