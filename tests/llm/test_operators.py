@@ -69,6 +69,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit_toxicity(docs, labels.where("toxic = 0")) is None
 
 
+def test_toxicity_is_learnt_from_whole_texts(spark):
+    """Only the ends of long texts tell the classes apart."""
+    rng = random.Random(10)
+    texts = []
+    for i in range(120):
+        end = words(rng, 400, "abcd")
+        texts.append(words(rng, 5000, "abcd") + " " + (end.replace(" ", " vileword nastyword ") if i % 2 else end))  # invented stand-ins for insults
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    rows = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels), score_col="p").where("doc_id >= 80").collect()
+    assert [r.doc_id for r in rows if (r.p >= 0.5) != (r.doc_id % 2 == 1)] == []
+
+
+
 # token counts
 
 

@@ -9,8 +9,6 @@ windows make a text toxic is calibrated on labelled texts that the dictionaries
 from __future__ import annotations
 
 import math
-import zlib
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +17,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from trailsight.llm.columns import utf8_bytes
+from trailsight.llm.columns import content_key, utf8_bytes
+from trailsight.session import cut_lineage
 
 WINDOW_WORDS = 20
 GAINS = range(1, 7)  # bytes by which the toxic dictionary must win a window; which counts is calibrated
@@ -45,9 +44,12 @@ def window_gains(data: bytes, with_toxic, with_ordinary) -> list[int]:
     return [len(with_ordinary(w)) - len(with_toxic(w)) for w in windows]
 
 
-def features(gains: list[int], least_gain: int) -> tuple[float, float, float]:
-    hits = sum(g >= least_gain for g in gains)
-    return 1.0, hits / max(len(gains), 1), math.log1p(hits)
+def count_hits(gains: list[int], least_gain: int) -> int:
+    return sum(g >= least_gain for g in gains)
+
+
+def features(hits: int, windows: int) -> tuple[float, float, float]:
+    return 1.0, hits / max(windows, 1), math.log1p(hits)
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
     def score(self, gains: list[int]) -> float:
-        x = sum(w * f for w, f in zip(self.weights, features(gains, self.least_gain)))
+        x = sum(w * f for w, f in zip(self.weights, features(count_hits(gains, self.least_gain), len(gains))))
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
     def column(self, text: str | Column) -> Column:
@@ -73,14 +75,32 @@ class ToxicityModel:
         return score(text)
 
 
-def build_dictionaries(toxic: list[bytes], ordinary: list[bytes], least_texts: int, ratio: float) -> tuple[bytes, bytes]:
-    """Dictionary contents; the most frequent words come last, where references to them are shortest."""
-    in_toxic, in_ordinary = (Counter(w for t in texts for w in sorted(set(t.split()))) for texts in (toxic, ordinary))
-    scale = len(toxic) / max(len(ordinary), 1)
-    typical = [w for w, n in reversed(in_toxic.most_common()) if n >= least_texts and n >= ratio * scale * (in_ordinary[w] + 1)]
-    common = [w for w, _ in in_ordinary.most_common(3000) if w in in_toxic][::-1]
-    rare = sorted((w for w, n in in_ordinary.items() if n == 2), key=zlib.crc32)[: len(typical)]
-    return tuple(b" %b " % b" ".join(words + common) for words in (typical, rare))
+def build_dictionaries(texts: DataFrame, n_toxic: int, n_ordinary: int, ratio: float = 10) -> tuple[bytes, bytes]:
+    """Dictionary contents; the most frequent words come last, where references to them are shortest.
+
+    ``texts`` has label and text. Words are counted by the texts that hold them.
+    """
+    found = texts.select("label", F.explode(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))).alias("word")).where("word != ''")
+    words = cut_lineage(found.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")), "toxicity-words")
+    least, share = max(2, n_toxic // 50), ratio * n_toxic / max(n_ordinary, 1)
+    collect = lambda rows: [r.word.encode() for r in rows.select("word").collect()]
+    typical = collect(words.where((F.col("toxic") >= least) & (F.col("toxic") >= share * (F.col("ordinary") + 1))).orderBy("toxic", "word"))
+    common = words.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(3000)
+    common = collect(common.where("toxic > 0").orderBy("ordinary", F.desc("word")))
+    rare = collect(words.where("ordinary = 2").orderBy(F.crc32("word"), "word").limit(len(typical)))
+    return tuple(b" %b " % b" ".join(some + common) for some in (typical, rare))
+
+
+def window_hits(text: str, toxic: bytes, ordinary: bytes) -> Column:
+    """The number of windows of each text, and how many of them are hits for each of GAINS."""
+
+    @arrow_udf(ArrayType(LongType()))
+    def count(texts: pa.Array) -> pa.Array:
+        a, b = compressor(toxic), compressor(ordinary)
+        gains = (window_gains(x, a, b) for x in utf8_bytes(texts))
+        return pa.array([[len(g), *(count_hits(g, least) for least in GAINS)] for g in gains], pa.list_(pa.int64()))
+
+    return count(text)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -97,38 +117,42 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    texts_per_class: int = 3000, bytes_per_text: int = 20_000,
+    texts_per_class: int = 3000,
 ) -> ToxicityModel | None:
-    """Learn from at most ``texts_per_class`` labelled texts of each class, and ``bytes_per_text`` of each.
+    """Learn from at most ``texts_per_class`` labelled texts of each class, each read to its end.
 
-    These bounds limit what reaches the driver. Ids with null or contradicting labels are left out. Without
-    texts of both classes there is no model.
+    Texts stay in Spark's tasks; the driver gets words and counts. Ids with null or contradicting labels are
+    left out. Without texts of both classes there is no model.
     """
     label = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
         F.min(label_col).alias("label"), F.max(label_col).alias("other")
     ).where("label = other and id is not null").select("id", "label")
     share = {r.label: r["count"] for r in label.groupBy("label").count().collect()}
     chosen = [label.where(F.col("label") == c).orderBy(F.xxhash64("id"), "id").limit(texts_per_class) for c in (0, 1)]
-    rows = (
-        docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, bytes_per_text).alias("text"))
+    texts = cut_lineage(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id")
         .where("text is not null")
-        .select("label", "text").distinct()
-        .orderBy(F.xxhash64("text"), "text", "label").collect()
+        .select("label", "text", content_key("text").alias("key")).dropDuplicates(["label", "key"]),
+        "toxicity-texts",
     )
-    texts = [[r.text.encode() for r in rows if r.label == c] for c in (0, 1)]
-    if min(map(len, texts)) < 2:
+    keys = sorted((r.label, r.key) for r in texts.select("label", "key").collect())
+    keys = [[key for label, key in keys if label == c] for c in (0, 1)]
+    if min(map(len, keys)) < 2:
         return None
-    learn, judge = ([t[k::2] for t in texts] for k in (0, 1))
-    toxic, ordinary = build_dictionaries(learn[1], learn[0], least_texts=max(2, len(learn[1]) // 50), ratio=10)
-    a, b = compressor(toxic), compressor(ordinary)
-    gains = [window_gains(t, a, b) for c in (0, 1) for t in judge[c]]
-    y = np.repeat([0.0, 1.0], [len(judge[0]), len(judge[1])])
-    weight = np.where(y == 1, share[1] / len(judge[1]), share[0] / len(judge[0]))
+    # every other text of a class is for calibration
+    halves = [(c, key, k % 2 == 1) for c in (0, 1) for k, key in enumerate(keys[c])]
+    halves = docs.sparkSession.createDataFrame(halves, StructType([texts.schema["label"], texts.schema["key"], StructField("judge", BooleanType())]))
+    texts = texts.join(F.broadcast(halves), ["label", "key"])
+    toxic, ordinary = build_dictionaries(texts.where("not judge"), *(len(keys[c][::2]) for c in (1, 0)))
+    judged = texts.where("judge").select("label", "key", window_hits("text", toxic, ordinary).alias("n")).collect()
+    judged.sort(key=lambda r: (r.label, r.key))
+    y = np.array([float(r.label) for r in judged])
+    weight = np.where(y == 1, share[1] / y.sum(), share[0] / (len(y) - y.sum()))
     weight *= len(y) / weight.sum()
     fits = []
-    for least_gain in GAINS:
-        x = np.array([features(g, least_gain) for g in gains])
+    for k, least_gain in enumerate(GAINS, 1):
+        x = np.array([features(r.n[k], r.n[0]) for r in judged])
         w = fit_logistic(x, y, weight)
         fits.append((float(weight @ np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w))), least_gain, tuple(map(float, w))))
     _, least_gain, weights = min(fits)
