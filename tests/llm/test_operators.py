@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trailsight.llm import archives, decontamination, near_duplicates, packing, placement, quality, toxicity, wordpieces
+from trailsight.llm import archives, decontamination, near_duplicates, packing, placement, quality, queries, toxicity, wordpieces
 
 
 def words(rng, n, alphabet="abcdefghij"):
@@ -227,6 +227,14 @@ def test_rows_with_equal_keys_share_a_shard(spark):
     assert placed.groupBy("k").agg(F.countDistinct("shard").alias("n")).where("n != 1").count() == 0
 
 
+def test_documents_are_placed_whole(spark, tmp_path):
+    docs = documents(spark, ["a b", None, "c"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.document_shards(spark, str(tmp_path))
+    assert set(placed.columns) == {*docs.columns, "shard"}
+    assert sorted(placed.select(docs.columns).collect()) == sorted(docs.collect())
+
+
 # near duplicates
 
 

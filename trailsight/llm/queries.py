@@ -83,8 +83,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document."""
-    return placement.place_rows(load(spark, data_dir, "documents").select("doc_id"), SHARDS, ["doc_id"])
+    """All documents, each with its shard."""
+    return placement.place_rows(load(spark, data_dir, "documents"), SHARDS, ["doc_id"])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
