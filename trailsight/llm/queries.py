@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsight.llm import archives, decontamination, near_duplicates, packing, placement, pseudonyms, quality, repeats, toxicity, wordpieces
+from trailsight.llm import (
+    archives,
+    collocations,
+    decontamination,
+    merges,
+    near_duplicates,
+    packing,
+    placement,
+    pseudonyms,
+    quality,
+    repeats,
+    toxicity,
+    wordpieces,
+)
 from trailsight.session import fresh_dir
 from trailsight.sources.tables import load
 
@@ -90,3 +103,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_classes(load(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most beyond chance."""
+    return collocations.collocations(load(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    encoded = merges.encode_documents(load(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), digests=True)
+    return encoded.withColumnsRenamed({"ids": "ids_sha256", "decoded": "decoded_sha256"})
