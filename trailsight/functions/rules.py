@@ -86,6 +86,8 @@ DEFAULT_BUNDLE_THRESHOLD = 0.88
 
 SEQUENCE_LENGTH = 20
 N_FEATURES = 20
+# Values that a model-detector row says of an event; the rest of its features are zero.
+MODEL_VALUES = 6
 ROLLING_ROWS = 10
 RULE_MATRIX_ROWS = 50
 PAD_VALUE = 0.5

@@ -67,21 +67,22 @@ class LinearSoftmaxScorer:
 
 
 class MlpScorer:
-    """Probabilities from a fitted MLlib model or pipeline reading a vector column ``x``.
+    """Probabilities from a fitted MLlib model or pipeline reading a vector column, ``x`` by default.
 
     The model's output ``probability`` vector becomes an ``ARRAY<DOUBLE>``; intermediate
     columns are dropped.
     """
 
-    def __init__(self, model, layout: str = "training"):
+    def __init__(self, model, layout: str = "training", vector_col: str = "x"):
         self.model = model
         self.layout = layout
+        self.vector_col = vector_col
 
     def score(self, df: DataFrame, matrix_col: str = "matrix", out_col: str = "probs") -> DataFrame:
         from pyspark.ml.functions import array_to_vector, vector_to_array
 
         before = set(df.columns)
-        with_x = df.withColumn("x", array_to_vector(F.flatten(F.col(matrix_col)).cast("array<double>")))
+        with_x = df.withColumn(self.vector_col, array_to_vector(F.flatten(F.col(matrix_col)).cast("array<double>")))
         out = self.model.transform(with_x).withColumn(out_col, vector_to_array("probability"))
         extra = [c for c in out.columns if c not in before and c != out_col]
         return out.drop(*extra)
@@ -109,9 +110,10 @@ class BatchFunctionScorer:
                                     batch_size=self.batch_size, input_tensor_shapes=[[rules.SEQUENCE_LENGTH,
                                                                                       rules.N_FEATURES]])
         flat = F.flatten(F.col(matrix_col)).cast("array<double>")
-        # A batch needs fixed-size rows: short inputs are zero-padded, long ones cut.
-        sized = F.slice(F.concat(F.coalesce(flat, F.array().cast("array<double>")),
-                                 F.array_repeat(F.lit(0.0), cells)), 1, cells)
+        missing = F.lit(cells) - F.coalesce(F.size(flat), F.lit(0))
+        # A batch needs fixed-size rows: short inputs are zero-padded; a longer one is of another layout.
+        sized = F.when(missing < 0, F.raise_error(F.lit(f"a matrix has more than {cells} cells"))).otherwise(
+            F.concat(F.coalesce(flat, F.array().cast("array<double>")), F.array_repeat(F.lit(0.0), missing)))
         return df.withColumn(out_col, predict(sized))
 
 

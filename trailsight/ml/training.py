@@ -1,7 +1,7 @@
 """Distributed training of the sequence classifier and the model bundle.
 
 The classifier is an MLlib multilayer perceptron over the flattened 20x20 window
-(``[400, 64, 32, classes]``). Training runs in rounds: each round resumes from the previous
+(``[400, 64, 32, classes]``), or over those of its cells that a layout fills. Training runs in rounds: each round resumes from the previous
 round's weights for a few optimiser iterations, then the validation log-loss is measured.
 Weights of every completed round are saved under the run folder, so a stopped run resumes at
 its last completed round; the best-validation weights are kept. Early stopping ends the run
@@ -11,13 +11,16 @@ after ``patience`` rounds without improvement.
 from __future__ import annotations
 
 import json
+import math
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler, StandardScalerModel
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,14 +31,25 @@ HIDDEN = [64, 32]
 CELLS = 400
 
 
-def as_training_rows(sequences: DataFrame) -> DataFrame:
-    """(x vector, label double) rows from (features 20x20, label code) sequences."""
+def as_training_rows(sequences: DataFrame, column: str = "x") -> DataFrame:
+    """(vector ``column``, label double y) rows from (features matrix, label code) sequences."""
     return sequences.select(
-        array_to_vector(F.flatten("features").cast("array<double>")).alias("x"),
+        array_to_vector(F.flatten("features").cast("array<double>")).alias(column),
         F.col("label").cast("double").alias("y"),
     )
 
 
+def prior_weights(layers: list[int], counts: dict[int, int], seed: int) -> DenseVector:
+    """Starting weights with which the perceptron gives every row the training shares of the classes."""
+    rng, weights = np.random.default_rng(seed), []
+    for n_in, n_out in zip(layers, layers[1:], strict=False):
+        limit = math.sqrt(6 / (n_in + n_out))
+        weights += [rng.uniform(-limit, limit, n_in * n_out), np.zeros(n_out)]
+    shares = np.array([counts.get(i, 0) + 1 for i in range(layers[-1])], float)
+    weights[-2:] = [np.zeros(layers[-2] * layers[-1]), np.log(shares / shares.sum())]
+    return DenseVector(np.concatenate(weights))
+
+
 def log_loss(model, rows: DataFrame) -> tuple[float, float]:
     """Mean negative log-likelihood and accuracy of ``model`` on (x, y) rows."""
     pred = model.transform(rows).select("y", vector_to_array("probability").alias("p"))
@@ -79,65 +93,85 @@ def _save_state(spark: SparkSession, run_dir: str, state: dict, r: int) -> None:
 
 def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, run_dir: str, max_rounds: int = 50,
                      patience: int = 15, iters_per_round: int = 2, seed: int = 42,
-                     block_size: int = 128) -> tuple[PipelineModel, dict]:
+                     block_size: int = 128, cells: list[int] | None = None,
+                     hidden: list[int] | None = None) -> tuple[PipelineModel | None, dict]:
     """Train round by round with early stopping on validation loss; returns the best model.
 
     Inputs are standardised with statistics of the training split (a fitted scaler stage), then
-    the perceptron is trained. ``run_dir`` must be shared storage: it holds the scaler and every
+    the perceptron is trained. It starts from the classes' shares (round 0), and a later round is kept only if it
+    is no less accurate on validation than that start. ``run_dir`` must be shared storage: it holds the scaler and every
     completed round, so rerunning the same call after a stop continues from the last completed
     round. The returned pipeline maps a vector column ``x`` to ``probability``.
+
+    With ``cells``, the features of both splits hold only these cells of the flattened matrix, in this
+    order; the returned pipeline still reads whole matrices. Without training rows there is no model.
     """
     spark = train.sparkSession
-    raw_tr = as_training_rows(train)
+    state = _load_state(spark, run_dir)
+    column = "cells" if cells else "x"
+    raw_tr = as_training_rows(train, column)
+    counts = {int(r.y): r["count"] for r in raw_tr.groupBy("y").count().collect()}  # a row for each class
+    if not counts:
+        return None, state
     if _saved(spark, f"{run_dir}/scaler"):
         scaler = StandardScalerModel.load(f"{run_dir}/scaler")
     else:
-        scaler = StandardScaler(inputCol="x", outputCol="xs", withMean=True, withStd=True).fit(raw_tr)
+        scaler = StandardScaler(inputCol=column, outputCol="xs", withMean=True, withStd=True).fit(raw_tr)
         scaler.write().overwrite().save(f"{run_dir}/scaler")
     # Serialized caching keeps the dense training vectors compact; they spill to disk if needed.
     tr = scaler.transform(raw_tr).persist(StorageLevel.MEMORY_AND_DISK)
-    va = scaler.transform(as_training_rows(validation)).persist(StorageLevel.MEMORY_AND_DISK)
-    layers = [CELLS, *HIDDEN, n_classes]
-    state = _load_state(spark, run_dir)
-    weights = None
-    if state["completed"] > 0:
-        weights = MultilayerPerceptronClassificationModel.load(_round_path(run_dir, state["completed"])).weights
+    va = scaler.transform(as_training_rows(validation, column)).persist(StorageLevel.MEMORY_AND_DISK)
+    layers = [len(cells) if cells else CELLS, *(HIDDEN if hidden is None else hidden), n_classes]
+    estimator = MultilayerPerceptronClassifier(
+        featuresCol="xs", labelCol="y", layers=layers, maxIter=0, seed=seed, blockSize=block_size, solver="l-bfgs")
     try:
+        if state["completed"] > 0:
+            weights = MultilayerPerceptronClassificationModel.load(_round_path(run_dir, state["completed"])).weights
+        else:
+            start = estimator.setInitialWeights(prior_weights(layers, counts, seed)).fit(tr)
+            weights = start.weights
+            start.write().overwrite().save(_round_path(run_dir, 0))
+            state["best_loss"], state["prior_accuracy"] = log_loss(start, va)
+        estimator.setMaxIter(iters_per_round)
         r = state["completed"]
         while r < max_rounds and (r - state["best_round"]) < patience:
             r += 1
-            est = MultilayerPerceptronClassifier(
-                featuresCol="xs", labelCol="y", layers=layers, maxIter=iters_per_round, seed=seed,
-                blockSize=block_size, solver="l-bfgs",
-            )
-            if weights is not None:
-                est.setInitialWeights(weights)
-            model = est.fit(tr)
+            model = estimator.setInitialWeights(weights).fit(tr)
             weights = model.weights
             loss, acc = log_loss(model, va)
             model.write().overwrite().save(_round_path(run_dir, r))
             state["history"].append(loss)
             state["accuracy"].append(acc)
             state["completed"] = r
-            if state["best_loss"] is None or loss < state["best_loss"]:
+            if loss < state["best_loss"] and acc >= state["prior_accuracy"]:
                 state["best_loss"], state["best_round"] = loss, r
             _save_state(spark, run_dir, state, r)
     finally:
         tr.unpersist()
         va.unpersist()
-    best = MultilayerPerceptronClassificationModel.load(_round_path(run_dir, max(state["best_round"], 1)))
-    return PipelineModel(stages=[scaler, best]), state
+    best = MultilayerPerceptronClassificationModel.load(_round_path(run_dir, state["best_round"]))
+    picker = [VectorSlicer(inputCol="x", outputCol="cells", indices=cells)] if cells else []
+    return PipelineModel(stages=[*picker, scaler, best]), state
 
 
-def split_accuracy(model, sequences: DataFrame, split: str) -> DataFrame:
-    """One row: sequences, accuracy of the first-maximum class and the majority-label share."""
-    scored = MlpScorer(model).score(sequences, "features", "probs")
+def cell_scorer(model: PipelineModel) -> MlpScorer:
+    """Scores features that hold only the cells the model was trained on."""
+    picks = isinstance(model.stages[0], VectorSlicer)
+    return MlpScorer(PipelineModel(model.stages[1:]), vector_col="cells") if picks else MlpScorer(model)
+
+
+def split_accuracy(scorer, sequences: DataFrame, split: str) -> DataFrame:
+    """One row: sequences, accuracy of the first-maximum class and the majority-label share.
+
+    Without a scorer, or without sequences, there is no accuracy.
+    """
+    scored = scorer.score(sequences, "features", "probs") if scorer else sequences.withColumn("probs", F.lit(None).cast("array<double>"))
     idx, _ = argmax_columns(F.col("probs"))
     per_label = scored.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.count_if(idx == F.col("label")).alias("hit"))
     return per_label.agg(
         F.lit(split).alias("split"),
-        F.sum("n").cast("long").alias("sequences"),
-        (F.sum("hit") / F.sum("n")).alias("accuracy"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("sequences"),
+        (F.sum("hit") / F.sum("n") if scorer else F.lit(None).cast("double")).alias("accuracy"),
         (F.max("n") / F.sum("n")).alias("majority_accuracy"),
     )
 
@@ -156,14 +190,29 @@ class LayoutMismatch(ValueError):
 
 
 def save_bundle(path: str, classes: DataFrame, model=None, metadata: dict | None = None) -> None:
-    """Store the class table (with threshold and layout), optional model and metadata together."""
+    """Store the class table (with threshold and layout), optional model and metadata together.
+
+    Metadata that are DataFrames become tables of the bundle. The class table comes last, so a bundle that has one is whole.
+    """
     spark = classes.sparkSession
-    classes.select(*BUNDLE_CLASSES.fieldNames()).write.mode("overwrite").parquet(f"{path}/classes")
     if model is not None:
         model.write().overwrite().save(f"{path}/model")
+    for name, table in (metadata or {}).items():
+        if isinstance(table, DataFrame):
+            table.write.mode("overwrite").parquet(f"{path}/{name}")
     if metadata is not None:
+        metadata = {k: v for k, v in metadata.items() if not isinstance(v, DataFrame)}
         spark.createDataFrame([(json.dumps(metadata, sort_keys=True),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/metadata")
+    classes.select(*BUNDLE_CLASSES.fieldNames()).write.mode("overwrite").parquet(f"{path}/classes")
+
+
+def has_bundle(spark: SparkSession, path: str) -> bool:
+    """Whether a whole bundle is stored at ``path``."""
+    try:
+        return not spark.read.schema(BUNDLE_CLASSES).parquet(f"{path}/classes").isEmpty()
+    except AnalysisException:
+        return False
 
 
 def load_bundle_classes(spark: SparkSession, path: str, default_threshold: float = 0.88,
@@ -195,8 +244,6 @@ def scorer_from_bundle(spark: SparkSession, path: str, model_version: str, expec
 
     Raises :class:`LayoutMismatch` instead of scoring inputs laid out differently.
     """
-    from trailsight.ml.scorers import MlpScorer
-
     classes = load_bundle_classes(spark, path).where(F.col("model_version") == model_version)
     layouts = {r.feature_layout for r in classes.select("feature_layout").distinct().collect()}
     if layouts != {expected_layout}:

@@ -192,8 +192,8 @@ def context_scores(events: DataFrame, scope: str = SCOPE) -> DataFrame:
 
 def rule_row() -> Column:
     """The 20-value rule-detector row of an event (needs the detector feature columns)."""
-    hour = utc_hour(F.col("event_time"))
-    dow = utc_weekday(F.col("event_time"))
+    hour = utc_hour(F.col("local_time"))
+    dow = utc_weekday(F.col("local_time"))
     def d(c: str) -> Column:
         return F.col(c).cast("double")
 
@@ -206,19 +206,23 @@ def rule_row() -> Column:
     )
 
 
-def model_row() -> Column:
-    """The 20-value model-detector row: hour, error, parameters, role/policy mentions, resources."""
+def model_values() -> list[Column]:
+    """What a model-detector row says of an event: hour, error, parameters, role/policy mentions, resources."""
     low = F.lower(F.col("request_json"))
-    hour = utc_hour(F.col("event_time"))
-    return F.array(
+    hour = utc_hour(F.col("local_time"))
+    return [
         hour / 24.0,
         F.col("has_error").cast("double"),
         F.col("request_param_count") / 10.0,
         F.coalesce(low.contains("role"), F.lit(False)).cast("double"),
         F.coalesce(low.contains("policy"), F.lit(False)).cast("double"),
         F.col("resource_count") / 5.0,
-        *[F.lit(0.0)] * 14,
-    )
+    ]
+
+
+def model_row() -> Column:
+    """The 20-value model-detector row: the event's values, then zeros."""
+    return F.array(*model_values(), *[F.lit(0.0)] * (rules.N_FEATURES - rules.MODEL_VALUES))
 
 
 def last_rows(events: DataFrame, row: Column, k: int, scope: str = SCOPE) -> DataFrame:
@@ -323,7 +327,7 @@ def adjusted_confidence(raw: Column, threat_type: Column, trust_tenths: Column,
     def dec(x: str) -> Column:
         return F.lit(Decimal(x))
 
-    raw_d = raw.cast("decimal(20,10)")
+    raw_d = raw.cast("decimal(20,18)")
     t = trust_tenths.cast("decimal(20,0)") / dec("10")
     r = risk_tenths.cast("decimal(20,0)") / dec("10")
 

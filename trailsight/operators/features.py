@@ -139,11 +139,25 @@ def _json_truthy(text: Column) -> Column:
     )
 
 
+def request_keys() -> Column:
+    """Names of the request's parameters; null if it is no JSON object."""
+    return F.when(is_json_object(F.col("request_json")), F.json_object_keys("request_json"))
+
+
+def size_columns() -> list[Column]:
+    """How many parameters and resources a call names."""
+    return [
+        F.coalesce(F.size(request_keys()), F.lit(0)).alias("request_param_count"),
+        F.coalesce(F.size(F.col("resources")), F.lit(0)).alias("resource_count"),
+    ]
+
+
 def payload_columns() -> list[Column]:
     """Request and response payload features; needs the IAM action flags as columns."""
     req = F.col("request_json")
     parsed = is_json_object(req)
-    keys = F.when(parsed, F.json_object_keys(req))
+    keys = request_keys()
+    parameters, resources = size_columns()
 
     def key_has(word: str) -> Column:
         return _flag(F.exists(keys, lambda k: F.lower(k).contains(word)))
@@ -152,7 +166,7 @@ def payload_columns() -> list[Column]:
     has_role_name = key_has("role")
     has_policy = key_has("policy")
     return [
-        F.coalesce(F.size(keys), F.lit(0)).alias("request_param_count"),
+        parameters,
         has_role_name.alias("has_role_name"),
         has_policy.alias("has_policy"),
         key_has("user").alias("has_user_name"),
@@ -160,14 +174,14 @@ def payload_columns() -> list[Column]:
         F.greatest(F.col("is_role_operation"), has_role_name).alias("has_role_activity"),
         F.greatest(F.col("is_policy_operation"), has_policy).alias("has_policy_activity"),
         F.greatest(F.col("is_admin_operation"), admin_policy).alias("has_privilege_escalation"),
-        F.coalesce(F.size(F.col("resources")), F.lit(0)).alias("resource_count"),
+        resources,
         _flag(_json_truthy(F.col("response_json"))).alias("has_response_elements"),
     ]
 
 
 def context_columns() -> list[Column]:
     """The seven trust and risk context signals of a detector event; nulls give false."""
-    hour = utc_hour(F.col("event_time"))
+    hour = utc_hour(F.col("local_time"))
     agent = F.col("user_agent")
     ip = F.col("source_ip")
     iam_user = F.col("user_type") == "IAMUser"
@@ -190,7 +204,12 @@ def context_columns() -> list[Column]:
     ]
 
 
-def detector_features(events: DataFrame) -> DataFrame:
-    """Detector events with identity, IAM action, payload and context columns added."""
-    with_flags = events.select("*", *identity_columns(), *iam_action_columns())
+def local_time(zone: str = "UTC") -> Column:
+    """The event's time moved to a time zone's clock, which every rule about hours and weekdays reads as if it were UTC."""
+    return (F.col("event_time") if zone == "UTC" else F.from_utc_timestamp("event_time", zone)).alias("local_time")
+
+
+def detector_features(events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Detector events with local time, identity, IAM action, payload and context columns added."""
+    with_flags = events.select("*", local_time(zone), *identity_columns(), *iam_action_columns())
     return with_flags.select("*", *payload_columns(), *context_columns())

@@ -45,14 +45,13 @@ def model_verdict(matrices: DataFrame, scorer, classes: DataFrame, model_version
     idx, mx = argmax_columns(F.col("probs"))
     scored = scored.select(*scope, F.lit(model_version).alias("model_version"), "probs",
                            idx.alias("predicted_class"), mx.alias("raw_confidence"))
-    # The class table of one model is bounded by its class count, so it is broadcast.
     model_classes = classes.where(F.col("model_version") == model_version)
     names = model_classes.select("model_version", F.col("class_index").alias("predicted_class"),
                                  F.col("class_name").alias("threat_type"))
     threshold = model_classes.groupBy("model_version").agg(F.max("threshold").alias("threshold"))
     joined = (
-        scored.join(F.broadcast(names), ["model_version", "predicted_class"], "left")
-        .join(F.broadcast(threshold), "model_version", "left")
+        scored.join(names, ["model_version", "predicted_class"], "left")
+        .join(threshold, "model_version", "left")
         .withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(rules.DEFAULT_BUNDLE_THRESHOLD)))
         .join(context.select(*scope, "trust_tenths", "risk_tenths", "trust_signals", "risk_signals"), scope, "left")
         .join(summary.select(*scope, det.finding_total().alias("findings")), scope, "left")
@@ -98,11 +97,12 @@ def detect(features: DataFrame, scopes: DataFrame, scope: list[str], scorer=None
     rule_part = rule.join(summary, scope).select(
         *scope, "threat_type", "predicted_class", "confidence", "is_threat",
         det.risk_level(F.col("confidence"), det.finding_total()).alias("risk_level"),
-        F.lit("rules").alias("prediction_method"),
+        F.lit("rules").alias("prediction_method"), F.lit(None).cast("double").alias("raw_confidence"),
+        F.lit(None).cast("double").alias("threshold"), F.lit(None).cast("array<string>").alias("risk_factors"),
     )
     chosen = rule_part if model is None else model.select(
         *scope, "threat_type", "predicted_class", "confidence", "is_threat", "risk_level",
-        F.lit("model").alias("prediction_method"),
+        F.lit("model").alias("prediction_method"), "raw_confidence", "threshold", "risk_factors",
     )
     verdicts = (
         scopes.join(chosen, scope, "left")
@@ -118,6 +118,7 @@ def detect(features: DataFrame, scopes: DataFrame, scope: list[str], scorer=None
             F.coalesce(F.col("total_events"), F.lit(0)).cast("long").alias("total_events"),
             F.coalesce(F.col("total_malicious"), F.lit(0)).cast("long").alias("total_malicious"),
             F.when(F.col("prediction_method").isNull(), F.lit("No events found")).alias("reason"),
+            det.round3(F.col("raw_confidence")).alias("raw_confidence"), "threshold", "risk_factors",
         )
     )
     return Detection(scope, features, summary, context, by_source, matrix, stats, rule, model, verdicts)

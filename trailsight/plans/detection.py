@@ -23,6 +23,10 @@ from trailsight.sources.tables import load
 UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2021, 1, 1, tzinfo=UTC)
 DEFAULT_MODEL = "seqclf-2020b"
+VERDICT_COLUMNS = [
+    "account_id", "threat_type", "predicted_class", "confidence", "is_threat", "risk_level", "prediction_method", "total_events",
+    "total_malicious", "reason",
+]
 
 
 def lookup_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +39,9 @@ def scan_lookup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_events(spark, data_dir)
 
 
-def detector_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_events(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """One row per event id with all detector features."""
-    return feat.detector_features(lookup.detector_events(lookup_events(spark, data_dir)))
+    return feat.detector_features(lookup.detector_events(lookup_events(spark, data_dir)), zone)
 
 
 def lookback(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: float | None = None,
@@ -93,13 +97,17 @@ def default_scorer(spark: SparkSession, data_dir: str, model_version: str = DEFA
 
 def run_detection(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, days: float | None = None,
                   hours: float | None = None, sources: list[str] | None = None, scorer=None,
-                  model_version: str = DEFAULT_MODEL) -> Detection:
-    """The detector for one analysis time: every account seen in the lookup history gets a verdict."""
-    events = detector_events(spark, data_dir)
+                  model_version: str = DEFAULT_MODEL, classes: DataFrame | None = None, zone: str = "UTC") -> Detection:
+    """The detector for one analysis time: every account seen in the lookup history gets a verdict.
+
+    ``classes`` is the scorer's class table, by default the stored one of the data folder; rules about hours follow the clock of ``zone``.
+    """
+    events = detector_events(spark, data_dir, zone)
     # The look-back feeds six aggregates; materialise it once instead of re-parsing every record.
     window = cut_lineage(det.filter_lookback(events, as_of, days, hours, sources))
     scopes = events.select("account_id").distinct()
-    classes = load(spark, data_dir, "model_classes") if scorer is not None else None
+    if scorer is not None and classes is None:
+        classes = load(spark, data_dir, "model_classes")
     return detect(window, scopes, ["account_id"], scorer=scorer, classes=classes, model_version=model_version,
                   sources=sources)
 
@@ -159,7 +167,7 @@ def model_verdict(spark: SparkSession, data_dir: str, scorer=None, model_version
 
 def detect_threats(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """One verdict per account: model, rules, or the no-events default."""
-    return run_detection(spark, data_dir, scorer=scorer).verdicts
+    return run_detection(spark, data_dir, scorer=scorer).verdicts.select(*VERDICT_COLUMNS)
 
 
 def detect_threats_backfill(spark: SparkSession, data_dir: str,

@@ -15,7 +15,7 @@ from trailsight.functions import rules
 from trailsight.functions.timeparse import parse_iso_instant
 from trailsight.operators import detection as det
 from trailsight.operators.verdicts import Detection
-from trailsight.plans.detection import DEFAULT_AS_OF, run_detection
+from trailsight.plans.detection import DEFAULT_AS_OF, VERDICT_COLUMNS, run_detection
 from trailsight.session import job_dir
 from trailsight.sources.reports import CATEGORIES, REPORT_SCHEMA
 
@@ -71,9 +71,7 @@ def build_reports(d: Detection, as_of: dt.datetime, days: float, sources: list[s
         F.struct(F.col(scope).alias("account_id"), F.lit(None).cast("string").alias("user_arn"),
                  F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("string").alias("error"))
         .alias("account_info"),
-        F.struct(F.lit(float(span_days)).alias("time_range_days"), F.lit(50).cast("long").alias("max_events_per_request"),
-                 F.lit(rules.DEFAULT_FETCH_CAP).cast("long").alias("batch_size"),
-                 F.lit(threshold).alias("threat_threshold"),
+        F.struct(F.lit(float(span_days)).alias("time_range_days"), F.coalesce("threshold", F.lit(threshold)).alias("threat_threshold"),
                  F.array(*[F.lit(s) for s in sources]).alias("event_sources"),
                  F.lit(True).alias("save_all_events")).alias("configuration"),
         F.struct(
@@ -83,9 +81,9 @@ def build_reports(d: Detection, as_of: dt.datetime, days: float, sources: list[s
                      F.lit(_plain(end)).alias("end_time")).alias("time_range"),
         ).alias("summary"),
         F.struct(
-            F.col("threat_type"), F.col("confidence"), F.col("confidence").alias("raw_confidence"),
+            F.col("threat_type"), F.col("confidence"), F.coalesce("raw_confidence", "confidence").alias("raw_confidence"),
             F.col("is_threat"), F.col("risk_level"), F.col("predicted_class"),
-            F.lit(threshold).alias("threshold_used"), F.lit(None).cast("array<string>").alias("risk_factors"),
+            F.coalesce("threshold", F.lit(threshold)).alias("threshold_used"), "risk_factors",
             F.when(has_events, F.struct(
                 "trust_signals", "risk_signals", "trust_score", "risk_score", "business_hours_activity",
                 "off_hours_activity", "mfa_authenticated_events", "cloudshell_events")).alias("context_analysis"),
@@ -146,11 +144,14 @@ def read_archive(spark: SparkSession, out: str, run_id: str) -> DataFrame:
 
 
 def detector_job(spark: SparkSession, data_dir: str, out: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF,
-                 days: float = rules.DEFAULT_LOOKBACK_DAYS, sources: list[str] | None = None, scorer=None):
-    """Run the detector, store reports and archive; returns (verdicts, out, run_id)."""
+                 days: float = rules.DEFAULT_LOOKBACK_DAYS, sources: list[str] | None = None, **model):
+    """Run the detector, store reports and archive; returns (verdicts, out, run_id).
+
+    ``model`` passes a scorer, its class table and version, and the time zone to :func:`run_detection`.
+    """
     sources = sources or rules.DEFAULT_SOURCES
     out = out or job_dir(spark, "detector", data_dir)
-    d = run_detection(spark, data_dir, as_of=as_of, days=days, sources=sources, scorer=scorer)
+    d = run_detection(spark, data_dir, as_of=as_of, days=days, sources=sources, **model)
     run_id = store_run(d, out, as_of, days, sources)
     return d.verdicts, out, run_id
 
@@ -158,7 +159,7 @@ def detector_job(spark: SparkSession, data_dir: str, out: str | None = None, as_
 def detect_threats_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole detector job; returns the verdict of every account."""
     verdicts, _, _ = detector_job(spark, data_dir)
-    return verdicts
+    return verdicts.select(*VERDICT_COLUMNS)
 
 
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:

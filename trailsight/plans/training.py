@@ -6,10 +6,13 @@ so fitting, sequencing and training all read the same materialised snapshot.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailsight.functions import rules
 from trailsight.ml import preparation as prep
 from trailsight.ml import training as tr
 from trailsight.ml.scorers import MlpScorer
@@ -90,9 +93,7 @@ def build_training_sequences(features: DataFrame) -> tuple[DataFrame, list[str],
     classes = prep.label_classes(labels)
     seqs = prep.training_sequences(features, vocab, scaler, classes)
     fitted = {
-        "vocabulary": {r["column"]: r["values"] for r in vocab.groupBy("column").agg(
-            F.array_sort(F.collect_list(F.struct("code", "value"))).alias("v"))
-            .select("column", F.transform("v", lambda x: x["value"]).alias("values")).collect()},
+        "vocabulary": vocab,
         "scaler": scaler,
         "classes": classes,
         "layout": "training",
@@ -115,12 +116,18 @@ def sequence_store_io(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_sequences(seqs, fresh_dir(spark, "sequences")).select(*SEQUENCE_SCHEMA.fieldNames())
 
 
+def run_key(rows: DataFrame, *settings) -> str:
+    """A name that is the same for equal training rows and settings, so that a stopped run can be found again."""
+    seen = rows.agg(F.count("*"), F.bit_xor(F.xxhash64("end_event_id", "label", "features", "split"))).first()
+    return hashlib.sha1(repr((*seen, *settings)).encode()).hexdigest()[:12]
+
+
 def _train(spark: SparkSession, data_dir: str, split_fn, max_rounds: int, run_name: str, iters_per_round: int = 2):
     ensure_utc(spark)
     seqs, classes, fitted = build_training_sequences(feature_snapshot(spark, data_dir))
     stored = write_sequences(seqs, fresh_dir(spark, f"{run_name}-sequences"))
     split = cut_lineage(split_fn(stored))
-    run_dir = fresh_dir(spark, run_name)
+    run_dir = f"{job_dir(spark, run_name, data_dir)}/{run_key(split, classes, iters_per_round)}"
     model, state = tr.train_classifier(split.where(F.col("split") == "train"), split.where(F.col("split") == "validation"),
                                        len(classes), run_dir, max_rounds=max_rounds,
                                        iters_per_round=iters_per_round)
@@ -131,36 +138,44 @@ def train_classifier(spark: SparkSession, data_dir: str, max_rounds: int = 50) -
     """Train on the training year, stop on validation loss, report validation and test accuracy."""
     split, _, _, model, state, _ = _train(
         spark, data_dir, lambda s: prep.temporal_split(s, key="end_event_id"), max_rounds, "classifier")
-    parts = [tr.split_accuracy(model, split.where(F.col("split") == name), name) for name in ("validation", "test")]
+    scorer = model and MlpScorer(model)
+    parts = [tr.split_accuracy(scorer, split.where(F.col("split") == name), name) for name in ("validation", "test")]
     history = F.array(*[F.lit(float(x)) for x in state["history"]]).cast("array<double>")
     return parts[0].unionByName(parts[1]).withColumn("history", history)
 
 
-def _test_decisions(model, split: DataFrame, classes: list[str], model_version: str) -> DataFrame:
-    """Test-split sequences scored by ``model`` in the shape of stored scores."""
-    scored = MlpScorer(model).score(split, "features", "probs")
+def scored_rows(scorer, split: DataFrame, model_version: str) -> DataFrame:
+    """Held-out rows scored by ``scorer`` in the shape of stored scores."""
+    scored = scorer.score(split, "features", "probs")
     return scored.select(
         F.monotonically_increasing_id().alias("seq_id"), F.lit(model_version).alias("model_version"), "split",
         "user_name", "end_event_id", "end_time", F.col("label_name").alias("true_label"), "probs",
     )
 
 
-def _class_table(spark: SparkSession, classes: list[str], model_version: str, threshold, layout: str) -> DataFrame:
+def class_table(spark: SparkSession, classes: list[str], model_version: str, threshold, layout: str) -> DataFrame:
     return spark.createDataFrame(
         [(model_version, i, c, threshold, layout) for i, c in enumerate(classes)], tr.BUNDLE_CLASSES)
 
 
+def tuned_threshold(decisions: DataFrame) -> float:
+    """The threshold with the best threat recall on validation at the false-positive target, or the fixed one."""
+    tuned = ev.tune_threshold(decisions).first()
+    return float(tuned["threshold"]) if tuned is not None else rules.DECISION_THRESHOLD
+
+
 def train_stratified_model(spark: SparkSession, data_dir: str, max_rounds: int = 3,
                            iters_per_round: int = 25) -> DataFrame:
     """Quick training: 70/15/15 per-label split, a few long rounds, per-class figures on test."""
     split, classes, fitted, model, state, run_dir = _train(
         spark, data_dir, lambda s: prep.stratified_split(s, label="label_name"), max_rounds, "stratified",
         iters_per_round)
-    version = "stratified-" + run_dir.rsplit("-", 1)[-1]
-    class_table = _class_table(spark, classes, version, None, "training")
-    tr.save_bundle(f"{run_dir}/bundle", class_table, model, {**fitted, "history": state["history"]})
-    decisions = ev.labelled_decisions(_test_decisions(model, split.where(F.col("split") == "test"), classes, version),
-                                      class_table)
+    version = "stratified-" + run_dir.rsplit("/", 1)[-1]
+    table = class_table(spark, classes, version, None, "training")
+    if model is None:
+        return spark.createDataFrame([], "class_name string, precision double, recall double, f1 double, support long")
+    tr.save_bundle(f"{run_dir}/bundle", table, model, {**fitted, "history": state["history"]})
+    decisions = ev.labelled_decisions(scored_rows(MlpScorer(model), split.where(F.col("split") == "test"), version), table)
     report = ev.classification_report(decisions)
     in_test = (F.col("class_name") == "accuracy") | (F.col("class_name").isin(*classes) & (F.col("support") > 0))
     return report.where(in_test).select("class_name", "precision", "recall", "f1", "support")
@@ -174,18 +189,20 @@ def train_production_model(spark: SparkSession, data_dir: str, max_rounds: int =
         .write.mode("overwrite").parquet(f"{out}/dataset_profile")
     split, classes, fitted, model, state, run_dir = _train(
         spark, data_dir, lambda s: prep.temporal_split(s, key="end_event_id"), max_rounds, "production")
-    version = "seqclf-" + run_dir.rsplit("-", 1)[-1]
-    class_table = _class_table(spark, classes, version, None, "training")
-    val = split.where(F.col("split").isin("validation", "test"))
-    decisions = ev.labelled_decisions(_test_decisions(model, val, classes, version), class_table)
-    tuned = ev.tune_threshold(decisions).first()
-    threshold = float(tuned["threshold"]) if tuned is not None else 0.8
-    test = tr.split_accuracy(model, split.where(F.col("split") == "test"), "test").first()
+    version = "seqclf-" + run_dir.rsplit("/", 1)[-1]
+    scorer = model and MlpScorer(model)
+    test = tr.split_accuracy(scorer, split.where(F.col("split") == "test"), "test").first()
     train_n = split.where(F.col("split") == "train").count()
-    metrics = {"test_accuracy": test["accuracy"], "test_majority_accuracy": test["majority_accuracy"],
-               "history": state["history"], "threshold": threshold}
-    tr.save_bundle(f"{out}/bundle", _class_table(spark, classes, version, threshold, "training"), model,
-                   {**fitted, **metrics})
+    threshold = rules.DECISION_THRESHOLD
+    if model is not None:
+        held_out = scored_rows(scorer, split.where(F.col("split").isin("validation", "test")), version)
+        decisions = cut_lineage(ev.labelled_decisions(held_out, class_table(spark, classes, version, None, "training")))
+        threshold = tuned_threshold(decisions)
+        metrics = {"test_accuracy": test["accuracy"], "test_majority_accuracy": test["majority_accuracy"],
+                   "history": state["history"], "threshold": threshold,
+                   "test_report": ev.classification_report(decisions.where("split = 'test'"))}
+        tr.save_bundle(f"{out}/bundle", class_table(spark, classes, version, threshold, "training"), model,
+                       {**fitted, **metrics})
     return spark.createDataFrame(
         [(version, classes, threshold, test["accuracy"], test["majority_accuracy"], train_n)],
         "model_version string, classes array<string>, threshold double, test_accuracy double, "

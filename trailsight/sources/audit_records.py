@@ -8,7 +8,7 @@ also come straight from Parquet. Everything downstream reads the flat event sche
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,8 +89,8 @@ def scan_audit_logs(records: DataFrame) -> DataFrame:
     )
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
-    """Project raw records onto the event schema, without removing repeats."""
+def flatten_records(records: DataFrame, also: list[Column] | None = None) -> DataFrame:
+    """Project raw records onto the event schema, without removing repeats; ``also`` adds columns of the raw record."""
     ident = F.col("userIdentity")
     error_code = F.col("errorCode")
     return records.select(
@@ -117,23 +117,25 @@ def flatten_records(records: DataFrame) -> DataFrame:
         F.col("responseElements").alias("response_json"),
         F.col("resources"),
         F.col("log_file"),
+        *(also or []),
     )
 
 
-def normalize_events(records: DataFrame) -> DataFrame:
+def normalize_events(records: DataFrame, also: list[Column] | None = None) -> DataFrame:
     """One event row per distinct ``eventID``, from its copy in the greatest ``log_file``.
 
     Exact repeats and redeliveries collapse to one row. The ``row_number() == 1`` filter is
     planned as a group limit, so each map task keeps one row per id before the shuffle.
-    ``event_time`` may be null here; consumers that need a time filter it.
+    ``event_time`` may be null here; consumers that need a time filter it. ``also`` adds columns of
+    the chosen copy's raw record.
     """
-    flat = flatten_records(records)
+    flat = flatten_records(records, also)
     w = Window.partitionBy("event_id").orderBy(F.col("log_file").desc())
     return (
         flat.where(F.col("event_id").isNotNull())
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
-        .select(*EVENT_COLUMNS)
+        .drop("_rn", "log_file")
     )
 
 

@@ -42,14 +42,18 @@ def detail_ok(detail: Column) -> Column:
 def stream_feature_vector(detail: Column) -> Column:
     """Five stateless features of an audit record given as JSON text."""
     rec = F.from_json(detail, RECORD_SCHEMA)
-    t = rec["eventTime"]
+    return record_vector(rec["eventTime"], rec["userAgent"], rec["eventName"], rec["userIdentity"]["type"])
+
+
+def record_vector(t: Column, agent: Column, name: Column, user_type: Column) -> Column:
+    """Five stateless features from the raw fields of an audit record."""
     hh = F.substring(t, 12, 2)
     f0 = F.when((F.length(t) >= 13) & hh.rlike(r"^[0-9]{2}$"), hh.cast("int") / 23.0).otherwise(F.lit(0.0))
-    agent = F.lower(rec["userAgent"])
+    agent = F.lower(agent)
     f1 = F.coalesce(agent.startswith("signin") | agent.contains("console"), F.lit(False)).cast("double")
-    digest = F.conv(F.substring(F.md5(F.coalesce(rec["eventName"], F.lit(""))), 1, 8), 16, 10).cast("long")
+    digest = F.conv(F.substring(F.md5(F.coalesce(name, F.lit(""))), 1, 8), 16, 10).cast("long")
     f2 = F.pmod(digest, F.lit(10)) / 10.0
-    f3 = F.coalesce(rec["userIdentity"]["type"] == "IAMUser", F.lit(False)).cast("double")
+    f3 = F.coalesce(user_type == "IAMUser", F.lit(False)).cast("double")
     return F.array(f0.cast("double"), f1, f2.cast("double"), f3, F.lit(0.0))
 
 
