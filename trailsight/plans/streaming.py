@@ -89,7 +89,15 @@ def dedupe_stream_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = fresh_dir(spark, "stream-dedupe")
     jobs.run_dedupe_job(spark, data_dir, out, GLOB)
-    return spark.read.parquet(f"{out}/kept").select("delivery_seq", "arrival_time", "id")
+    return jobs.read_deduped(spark, out)
+
+
+def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling behaviour of every on-time event of the stream, as training computes it."""
+    ensure_utc(spark)
+    out = fresh_dir(spark, "stream-behaviour")
+    jobs.run_rolling_job(spark, data_dir, out, GLOB)
+    return jobs.read_behaviour(spark, out)
 
 
 # ---------------------------------------------------------------- reference SQL
