@@ -4,6 +4,7 @@ import os
 import random
 import tempfile
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from trailsight.operators.rolling import rolling_behavior
 from trailsight.plans import streaming
 from trailsight.sources.tables import load
 from trailsight.streaming import jobs
-from trailsight.streaming.stateful import HOUR_MS, streamed_events
+from trailsight.streaming.stateful import HOUR_MS, REMEMBERED, _roll, streamed_events
 
 START = dt.datetime(2020, 12, 1, tzinfo=dt.timezone.utc)
 SCHEMA = pa.schema([("delivery_seq", pa.int64()), ("arrival_time", pa.timestamp("us", tz="UTC")), ("id", pa.string()), ("detail", pa.string()), ("inputs", pa.string())])
@@ -50,11 +51,10 @@ def made_up_messages(seed, n=400):
 
 def write_files(folder, rows, parts, first=0):
     size = -(-len(rows) // parts)
-    for part in range(first, parts):
-        chunk = rows[part * size:(part + 1) * size]
-        path = os.path.join(folder, f"stream_envelopes_{part:03d}.parquet")
-        pq.write_table(pa.table(list(zip(*chunk, strict=True)), schema=SCHEMA), path)
-        os.utime(path, (1_600_000_000 + part, 1_600_000_000 + part))  # files are read in the order of their times
+    for i in range(parts):
+        path = os.path.join(folder, f"stream_envelopes_{first + i:03d}.parquet")
+        pq.write_table(pa.table(list(zip(*rows[i * size:(i + 1) * size], strict=True)), schema=SCHEMA), path)
+        os.utime(path, (1_600_000_000 + first + i,) * 2)  # files are read in the order of their times
 
 
 def table(df):
@@ -80,16 +80,37 @@ def test_batches_and_restarts_do_not_change_rows(spark):
     crc = f"{out}/_checkpoint/commits/.{batches[-1]}.crc"
     if os.path.exists(crc):
         os.rename(crc, f"{out}/lost-commit-crc")
-    for i, part in enumerate(range(7, 14)):
-        size = -(-len(rows[len(rows) // 2:]) // 7)
-        chunk = rows[len(rows) // 2:][i * size:(i + 1) * size]
-        path = os.path.join(source, f"stream_envelopes_{part:03d}.parquet")
-        pq.write_table(pa.table(list(zip(*chunk, strict=True)), schema=SCHEMA), path)
-        os.utime(path, (1_600_000_000 + part, 1_600_000_000 + part))
+    write_files(source, rows[len(rows) // 2:], 7, first=7)
     jobs.run_rolling_job(spark, source, out, "*.parquet", files_per_trigger=1)
     assert table(jobs.read_behaviour(spark, out)) == want
-    late = {r.event_id for r in spark.read.parquet(f"{out}/late").collect()}
-    assert late and not late & {r.event_id for r in jobs.read_behaviour(spark, out).collect() if r.event_id not in late}
+    late = spark.read.parquet(f"{out}/late")
+    assert table(late.select("delivery_seq")) == table(streamed_events(spark.read.parquet(source)).where("NOT on_time").select("delivery_seq"))
+
+
+class MemoryState:
+    """Stands in for a user's state, with a watermark ten minutes behind the last arrival."""
+
+    exists, hasTimedOut, get, now = False, False, None, 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def getCurrentWatermarkMs(self):
+        return self.now - 600_000
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.getCurrentWatermarkMs()
+
+
+def test_state_does_not_grow_with_the_stream():
+    state, sizes = MemoryState(), []
+    for i in range(2000):
+        state.now = HOUR_MS * 100 + i * 60_000
+        row = dict.fromkeys(REMEMBERED, 0) | {"event_us": state.now * 1000, "event_id": f"e{i:05d}", "delivery_seq": i}
+        (out,) = _roll(10)(("ann",), [pd.DataFrame([row])], state)
+        assert len(out) == 1
+        sizes.append(len(state.get[0]))
+    assert max(sizes[200:]) < 1.1 * sizes[200]
 
 
 def test_redeliveries_are_dropped_within_an_hour(spark):

@@ -22,6 +22,11 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & _one_value(text), F.lit(False))
 
 
+def is_json_document(text: Column) -> Column:
+    """True if the text is exactly one JSON object or array; false for null."""
+    return is_json_object(text) | is_json_array(text)
+
+
 def is_json_array(text: Column) -> Column:
     """True if the text is exactly one JSON array; false for null."""
     return F.coalesce(F.json_array_length(text).isNotNull() & _one_value(text), F.lit(False))

@@ -152,17 +152,21 @@ def size_columns() -> list[Column]:
     ]
 
 
+def names_admin_policy() -> Column:
+    """Whether the request, a JSON object, mentions an administrator policy."""
+    req = F.col("request_json")
+    return is_json_object(req) & F.coalesce(_any([req.contains(m) for m in rules.ADMIN_POLICY_MARKERS]), F.lit(False))
+
+
 def payload_columns() -> list[Column]:
     """Request and response payload features; needs the IAM action flags as columns."""
-    req = F.col("request_json")
-    parsed = is_json_object(req)
     keys = request_keys()
     parameters, resources = size_columns()
 
     def key_has(word: str) -> Column:
         return _flag(F.exists(keys, lambda k: F.lower(k).contains(word)))
 
-    admin_policy = _flag(parsed & _any([req.contains(m) for m in rules.ADMIN_POLICY_MARKERS]))
+    admin_policy = _flag(names_admin_policy())
     has_role_name = key_has("role")
     has_policy = key_has("policy")
     return [

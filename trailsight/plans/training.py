@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from trailsight.ml import training as tr
 from trailsight.ml.scorers import MlpScorer
 from trailsight.operators import evaluation as ev
 from trailsight.operators.rolling import sequence_ends
-from trailsight.plans.training_data import feature_rows
+from trailsight.plans.training_data import feature_rows, rolling_behavior_table, window_events
 from trailsight.session import cut_lineage, ensure_utc, fresh_dir, job_dir
 from trailsight.sources import audit_records as ar
 from trailsight.sources.tables import load
@@ -47,7 +47,8 @@ def with_outcome(features: DataFrame) -> DataFrame:
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable integer codes of five categoricals, fitted on the training year."""
-    features = with_outcome(feature_snapshot(spark, data_dir))
+    columns = ["event_id", "event_time", "event_name", "event_source", "region", "error_code", "user_type"]
+    features = with_outcome(window_events(spark, data_dir, *columns))
     vocab = prep.fit_vocabularies(fit_rows(features))
     return prep.encode(features, vocab).select("event_id", *prep.CATEGORICALS.values())
 
@@ -65,11 +66,33 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return seqs.select("end_event_id", "label", code.alias("label_code"), prep.decode_label(code, classes).alias("decoded"))
 
 
+def scaled_behaviour(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """Time and the four scaled rolling features of every event, and their fitted mean and deviation."""
+    behaviour = cut_lineage(rolling_behavior_table(spark, data_dir).select("event_id", "event_time", *prep.SCALED), "behaviour")
+    return behaviour, prep.fit_scaler(fit_rows(behaviour))
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of four rolling features with mean and deviation fitted on the training year."""
-    features = feature_snapshot(spark, data_dir)
-    scaler = prep.fit_scaler(fit_rows(features))
-    return prep.standardize(features, scaler).select("event_id", *[f"{c}_z" for c in prep.SCALED])
+    return prep.standardize(*scaled_behaviour(spark, data_dir)).select("event_id", *[f"{c}_z" for c in prep.SCALED])
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's scaled features lie from the training year they were fitted on."""
+    behaviour, scaler = scaled_behaviour(spark, data_dir)
+    fitted = not fit_rows(behaviour).isEmpty()
+    scores = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(m if fitted else None).cast("double").alias("fitted_mean"),
+                                F.lit(s if fitted else None).cast("double").alias("fitted_std"),
+                                F.col(f"{c}_z" if fitted else c).alias("z")) for c, (m, s) in scaler.items()])
+    month = F.trunc(F.to_date("event_time"), "month").alias("month")
+    rows = prep.standardize(behaviour, scaler).select(month, F.explode(scores).alias("s")).select("month", "s.*")
+
+    def figure(c) -> Column:
+        return c if fitted else F.lit(None).cast("double")
+
+    return rows.groupBy("month", "feature", "fitted_mean", "fitted_std").agg(
+        F.count("*").alias("events"), figure(F.avg("z")).alias("mean_z"), figure(F.stddev_pop("z")).alias("std_z"),
+    ).select("month", "feature", "events", "fitted_mean", "fitted_std", "mean_z", "std_z")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
