@@ -33,7 +33,7 @@ class WordTokenizer:
 
     BETWEEN = "\x01"  # has a token of its own, which no text without it gets
 
-    def __init__(self, vocabulary: str, remember: int = 600_000):
+    def __init__(self, vocabulary: str, remember: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -113,7 +113,8 @@ def pack_documents(
     places = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("base"))
 
     begin, cut = F.col("base") + F.col("before"), F.lit(length).cast("long")
-    pieces = encoded.join(places, "part").withColumn("begin", begin).select(
+    # broadcast, as it has a row for each partition of the documents, so that the ids stay where they are
+    pieces = encoded.join(F.broadcast(places), "part").withColumn("begin", begin).select(
         "*", F.explode(F.sequence(F.floor(F.col("begin") / cut), F.floor((F.col("begin") + F.col("tokens") - 1) / cut))).alias("sequence_id")
     )
     start = F.greatest(F.col("sequence_id") * cut - F.col("begin"), F.lit(0))
