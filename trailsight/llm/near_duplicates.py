@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
-from trailsight.llm.columns import content_key, utf8_bytes
+from trailsight.llm.columns import by_size, content_key, utf8_bytes
 from trailsight.session import cut_lineage
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5  # at a similarity of 0.8, all bands miss a pair once in 10,000
 ORDERS = 3
+SLICE_BYTES = 2_000_000
 GOLDEN, MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -44,7 +45,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Shingles:
     """The shingles of texts as numbers; words keep theirs within a task."""
 
-    def __init__(self, remember: int = 500_000):
+    def __init__(self, remember: int = 200_000):
         self.known: dict[bytes, int] = {}
         self.remember = remember
 
@@ -95,7 +96,7 @@ def signature(units: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
 
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles, number = Shingles(), np.arange(BANDS, dtype=np.uint64)
-    for batch in batches:
+    for batch in (part for whole in batches for part in by_size(whole, "text", SLICE_BYTES)):
         keys, bands = [], []
         for i, data in enumerate(utf8_bytes(batch.column("text"))):
             units = shingles.weighted(data)
@@ -119,7 +120,10 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
         both = len(np.intersect1d(p, q, assume_unique=True))
         return both / max(len(p) + len(q) - both, 1)
 
-    return pa.array(map(compare, utf8_bytes(a), utf8_bytes(b)), pa.float64())
+    found: list[float] = []
+    for first in range(0, len(a), 100):
+        found.extend(map(compare, utf8_bytes(a.slice(first, 100)), utf8_bytes(b.slice(first, 100))))
+    return pa.array(found, pa.float64())
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -151,14 +155,15 @@ def leader_pairs(texts: DataFrame) -> DataFrame:
         texts.mapInArrow(_signatures, "text_key struct<a:bigint,b:int>, bands array<bigint>").dropDuplicates(["text_key"]),
         "signatures",
     )
-    banded = signed.select("text_key", F.explode("bands").alias("band"))
+    every = signed.select("text_key", F.explode("bands").alias("band"))
+    # most bands belong to one text alone, which no other text can meet there
+    repeated = cut_lineage(every.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "repeated-bands")
+    banded = cut_lineage(every.join(repeated, "band"), "bands")
     # the first and last text of each order lead; the orders are the same in all buckets, so a group meets few leaders
     orders = [F.struct(F.xxhash64(F.lit(k), "text_key"), "text_key") for k in range(ORDERS)]
-    leaders = banded.groupBy("band").agg(
-        F.count("*").alias("n"), F.array(*(pick(o)["text_key"] for o in orders for pick in (F.min, F.max))).alias("leaders")
-    ).where("n > 1")
+    leaders = banded.groupBy("band").agg(F.array(*(pick(o)["text_key"] for o in orders for pick in (F.min, F.max))).alias("leaders"))
     return cut_lineage(
-        banded.join(cut_lineage(leaders.drop("n"), "leaders"), "band")  # written first, so that Spark can split a large bucket
+        banded.join(cut_lineage(leaders, "leaders"), "band")  # written first, so that Spark can split a large bucket
         .select(F.col("text_key").alias("x"), F.explode("leaders").alias("y")).where("x != y")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
         "candidates",
@@ -173,7 +178,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
 
 def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingles = Shingles()
-    for batch in batches:
+    for batch in (part for whole in batches for part in by_size(whole, "text", SLICE_BYTES)):
         units = pa.array([shingles.weighted(x).view(np.int64) for x in utf8_bytes(batch.column("text"))], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("root"), units], names=["text_key", "root", "units"])
 
