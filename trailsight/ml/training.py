@@ -94,7 +94,7 @@ def _save_state(spark: SparkSession, run_dir: str, state: dict, r: int) -> None:
 def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, run_dir: str, max_rounds: int = 50,
                      patience: int = 15, iters_per_round: int = 2, seed: int = 42,
                      block_size: int = 128, cells: list[int] | None = None,
-                     hidden: list[int] | None = None) -> tuple[PipelineModel | None, dict]:
+                     inputs: int = CELLS, hidden: list[int] | None = None) -> tuple[PipelineModel | None, dict]:
     """Train round by round with early stopping on validation loss; returns the best model.
 
     Inputs are standardised with statistics of the training split (a fitted scaler stage), then
@@ -104,7 +104,7 @@ def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, ru
     round. The returned pipeline maps a vector column ``x`` to ``probability``.
 
     With ``cells``, the features of both splits hold only these cells of the flattened matrix, in this
-    order; the returned pipeline still reads whole matrices. Without training rows there is no model.
+    order; the returned pipeline still reads whole matrices. ``inputs`` is the number of features otherwise. Without training rows there is no model.
     """
     spark = train.sparkSession
     state = _load_state(spark, run_dir)
@@ -121,7 +121,7 @@ def train_classifier(train: DataFrame, validation: DataFrame, n_classes: int, ru
     # Serialized caching keeps the dense training vectors compact; they spill to disk if needed.
     tr = scaler.transform(raw_tr).persist(StorageLevel.MEMORY_AND_DISK)
     va = scaler.transform(as_training_rows(validation, column)).persist(StorageLevel.MEMORY_AND_DISK)
-    layers = [len(cells) if cells else CELLS, *(HIDDEN if hidden is None else hidden), n_classes]
+    layers = [len(cells) if cells else inputs, *(HIDDEN if hidden is None else hidden), n_classes]
     estimator = MultilayerPerceptronClassifier(
         featuresCol="xs", labelCol="y", layers=layers, maxIter=0, seed=seed, blockSize=block_size, solver="l-bfgs")
     try:

@@ -145,7 +145,7 @@ def run_key(rows: DataFrame, *settings) -> str:
     return hashlib.sha1(repr((*seen, *settings)).encode()).hexdigest()[:12]
 
 
-def _train(spark: SparkSession, data_dir: str, split_fn, max_rounds: int, run_name: str, iters_per_round: int = 2):
+def train_split(spark: SparkSession, data_dir: str, split_fn, max_rounds: int, run_name: str, iters_per_round: int = 2):
     ensure_utc(spark)
     seqs, classes, fitted = build_training_sequences(feature_snapshot(spark, data_dir))
     stored = write_sequences(seqs, fresh_dir(spark, f"{run_name}-sequences"))
@@ -159,7 +159,7 @@ def _train(spark: SparkSession, data_dir: str, split_fn, max_rounds: int, run_na
 
 def train_classifier(spark: SparkSession, data_dir: str, max_rounds: int = 50) -> DataFrame:
     """Train on the training year, stop on validation loss, report validation and test accuracy."""
-    split, _, _, model, state, _ = _train(
+    split, _, _, model, state, _ = train_split(
         spark, data_dir, lambda s: prep.temporal_split(s, key="end_event_id"), max_rounds, "classifier")
     scorer = model and MlpScorer(model)
     parts = [tr.split_accuracy(scorer, split.where(F.col("split") == name), name) for name in ("validation", "test")]
@@ -190,7 +190,7 @@ def tuned_threshold(decisions: DataFrame) -> float:
 def train_stratified_model(spark: SparkSession, data_dir: str, max_rounds: int = 3,
                            iters_per_round: int = 25) -> DataFrame:
     """Quick training: 70/15/15 per-label split, a few long rounds, per-class figures on test."""
-    split, classes, fitted, model, state, run_dir = _train(
+    split, classes, fitted, model, state, run_dir = train_split(
         spark, data_dir, lambda s: prep.stratified_split(s, label="label_name"), max_rounds, "stratified",
         iters_per_round)
     version = "stratified-" + run_dir.rsplit("/", 1)[-1]
@@ -210,7 +210,7 @@ def train_production_model(spark: SparkSession, data_dir: str, max_rounds: int =
     out = job_dir(spark, "production", data_dir)
     ar.dataset_profile(ar.union_log_files(load(spark, data_dir, "trail_records"))) \
         .write.mode("overwrite").parquet(f"{out}/dataset_profile")
-    split, classes, fitted, model, state, run_dir = _train(
+    split, classes, fitted, model, state, run_dir = train_split(
         spark, data_dir, lambda s: prep.temporal_split(s, key="end_event_id"), max_rounds, "production")
     version = "seqclf-" + run_dir.rsplit("/", 1)[-1]
     scorer = model and MlpScorer(model)

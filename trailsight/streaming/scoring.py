@@ -23,15 +23,15 @@ DEFAULT_INPUTS = "[0.0, 0.0, 0.0, 0.0, 0.0]"
 SIZE = rules.SEQUENCE_LENGTH
 
 
-def stream_ingest(envelopes: DataFrame) -> DataFrame:
-    """Route each message: an audit event when it carries ``detail``, else a direct request."""
+def stream_ingest(envelopes: DataFrame, *also: Column) -> DataFrame:
+    """Route each message: an audit event when it carries ``detail``, else a direct request; ``also`` adds columns."""
     is_event = F.col("detail").isNotNull()
     return envelopes.select(
         "delivery_seq", "arrival_time",
         F.when(is_event, F.lit("eventbridge")).otherwise(F.lit("api")).alias("source"),
         F.col("id").alias("envelope_id"), "detail",
         F.when(is_event, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("inputs"), F.lit(DEFAULT_INPUTS)))
-        .alias("inputs"),
+        .alias("inputs"), *also,
     )
 
 
@@ -57,10 +57,10 @@ def record_vector(t: Column, agent: Column, name: Column, user_type: Column) ->
     return F.array(f0.cast("double"), f1, f2.cast("double"), f3, F.lit(0.0))
 
 
-def stream_features(routed: DataFrame) -> DataFrame:
-    """Feature vector of every event message whose detail parses as a JSON object."""
+def stream_features(routed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feature vector of every event message whose detail parses as a JSON object; ``keep`` names more columns to carry along."""
     events = routed.where((F.col("source") == "eventbridge") & detail_ok(F.col("detail")))
-    return events.select("delivery_seq", "envelope_id", stream_feature_vector(F.col("detail")).alias("features"))
+    return events.select("delivery_seq", *({"envelope_id": 0} | dict.fromkeys(keep)), stream_feature_vector(F.col("detail")).alias("features"))
 
 
 def _pad(values: Column, n: int = SIZE) -> Column:
@@ -92,31 +92,31 @@ def request_items(inputs: Column) -> Column:
         .when(F.coalesce(listed, F.lit(False)), x).otherwise(F.array(inputs))
 
 
-def coerce_tensors(routed: DataFrame) -> DataFrame:
+def coerce_tensors(routed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One 20x20 matrix per item of every direct request whose inputs parse as a JSON array."""
     api = routed.where(F.col("source") == "api").select(
-        "delivery_seq", request_items(F.coalesce(F.col("inputs"), F.lit(DEFAULT_INPUTS))).alias("items"))
+        "delivery_seq", request_items(F.coalesce(F.col("inputs"), F.lit(DEFAULT_INPUTS))).alias("items"), *keep)
     return api.where(F.col("items").isNotNull()).select(
-        "delivery_seq", F.posexplode("items").alias("item", "text")
-    ).select("delivery_seq", F.col("item").cast("int"), item_matrix(F.col("text")).alias("matrix"))
+        "delivery_seq", F.posexplode("items").alias("item", "text"), *keep
+    ).select("delivery_seq", F.col("item").cast("int"), item_matrix(F.col("text")).alias("matrix"), *keep)
 
 
-def scoring_items(routed: DataFrame) -> DataFrame:
+def scoring_items(routed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every item to score: an event's features in row 0 of a zero matrix, or a request's items."""
     zero_row = F.array_repeat(F.lit(0.0), SIZE)
-    events = stream_features(routed).select(
+    events = stream_features(routed, keep).select(
         "delivery_seq", F.lit(0).alias("item"),
         F.concat(F.array(_pad(F.col("features"))), F.array_repeat(zero_row, SIZE - 1)).alias("matrix"),
-        F.lit("eventbridge").alias("source"),
+        F.lit("eventbridge").alias("source"), *keep,
     )
-    requests = coerce_tensors(routed).withColumn("source", F.lit("api"))
+    requests = coerce_tensors(routed, keep).withColumn("source", F.lit("api"))
     return events.unionByName(requests)
 
 
-def stream_scores(routed: DataFrame, scorer) -> DataFrame:
+def stream_scores(routed: DataFrame, scorer, keep: tuple[str, ...] = ()) -> DataFrame:
     """Class probabilities per item and the largest probability as risk."""
-    scored = scorer.score(scoring_items(routed), "matrix", "probs")
-    return scored.select("delivery_seq", "item", "source", "probs", F.array_max("probs").alias("risk"))
+    scored = scorer.score(scoring_items(routed, keep), "matrix", "probs")
+    return scored.select("delivery_seq", "item", "source", "probs", F.array_max("probs").alias("risk"), *keep)
 
 
 def fallback_key(envelope_id: Column, detail: Column, inputs: Column) -> Column:
@@ -124,17 +124,12 @@ def fallback_key(envelope_id: Column, detail: Column, inputs: Column) -> Column:
     return F.coalesce(envelope_id, F.md5(F.coalesce(detail, inputs, F.lit(""))))
 
 
-def score_records(envelopes: DataFrame, scores: DataFrame) -> DataFrame:
+def score_records(envelopes: DataFrame, scorer) -> DataFrame:
     """One keyed score record per message that has a score for item 0."""
-    first = scores.where(F.col("item") == 0).select("delivery_seq", "risk", "probs")
-    return envelopes.join(first, "delivery_seq").select(
-        "delivery_seq",
-        fallback_key(F.col("id"), F.col("detail"), F.col("inputs")).alias("pk"),
-        F.unix_seconds("arrival_time").alias("ts"),
-        "risk", "probs",
-        F.struct(F.when(F.col("detail").isNotNull(), F.lit("eventbridge")).otherwise(F.lit("api")).alias("source"),
-                 F.col("id").alias("eventId")).alias("meta"),
-    )
+    key = fallback_key(F.col("id"), F.col("detail"), F.col("inputs")).alias("pk")
+    routed = stream_ingest(envelopes, key, F.unix_seconds("arrival_time").alias("ts"))
+    scores = stream_scores(routed, scorer, ("pk", "ts", "envelope_id")).where("item = 0")
+    return scores.select("delivery_seq", "pk", "ts", "risk", "probs", F.struct("source", F.col("envelope_id").alias("eventId")).alias("meta"))
 
 
 def alerts(records: DataFrame, threshold: float = 1.01) -> DataFrame:
