@@ -2,6 +2,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from trailsight.functions import rules
 from trailsight.operators import evaluation as ev
@@ -131,3 +132,20 @@ def test_class_table_broadcast_is_size_checked(spark):
     big = spark.range(10)
     assert ev.bounded_broadcast(big, max_rows=5) is big
     assert ev.bounded_broadcast(small, max_rows=5) is not small
+
+
+def test_monthly_quality_matches_brute_force(spark, mid_dir):
+    decisions = ev.labelled_decisions(*ep._inputs(spark, mid_dir))
+    thresholds = {r.model_version: r.threshold for r in ep.tune_threshold(spark, mid_dir).collect()}
+    months = {}
+    for r in decisions.where("split = 'test'").withColumn("m", F.date_format("end_time", "yyyy-MM")).collect():
+        threat = r.threat_type != "Normal" and r.confidence > thresholds.get(r.model_version, 0.8)
+        months.setdefault((r.model_version, r.m), []).append((r.true_label != "Normal", threat))
+    rows = ep.monthly_model_quality(spark, mid_dir).collect()
+    assert len(rows) == len(months) > 10
+    for r in rows:
+        pairs = months[r.model_version, f"{r.month:%Y-%m}"]
+        hits, threats, flagged = sum(t and p for t, p in pairs), sum(t for t, _ in pairs), sum(p for _, p in pairs)
+        assert (r.sequences, r.threats) == (len(pairs), threats)
+        assert r.recall == (hits / threats if threats else None) and r.precision == (hits / flagged if flagged else None)
+        assert r.fpr == ((flagged - hits) / (len(pairs) - threats) if len(pairs) > threats else None)

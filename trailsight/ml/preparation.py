@@ -135,10 +135,11 @@ def temporal_split(sequences: DataFrame, train_year: int = 2018, validation_year
     year = F.year("end_time")
     split = (F.when(year == train_year, "train").when(year == validation_year, "validation")
              .when(year == test_year, "test"))
-    tagged = sequences.withColumn("split", split).where(F.col("split").isNotNull())
-    ranked = hash_rank(tagged, ["split"], key, seed)
-    cap = F.when(F.col("split") == "validation", validation_cap).when(F.col("split") == "test", test_cap)
-    return ranked.where(cap.isNull() | (F.col("_rank") < cap)).drop("_rank", "_group_n")
+    tagged = sequences.withColumn("split", split)
+    # only the capped years need ranks; the training year is taken whole
+    ranked = hash_rank(tagged.where(F.col("split").isin("validation", "test")), ["split"], key, seed)
+    cap = F.when(F.col("split") == "validation", validation_cap).otherwise(test_cap)
+    return tagged.where("split = 'train'").unionByName(ranked.where(F.col("_rank") < cap).drop("_rank", "_group_n"))
 
 
 # ---------------------------------------------------------------- training sequences

@@ -206,6 +206,27 @@ def tune_threshold(decisions: DataFrame, grid: list[float] | None = None, target
     )
 
 
+def monthly_quality(decisions: DataFrame, fallback: float = rules.DECISION_THRESHOLD) -> DataFrame:
+    """Per model and month of the test year, what the threshold tuned on validation achieves."""
+    tuned = tune_threshold(decisions).select("model_version", "threshold")
+    truth, month = F.col("true_label") != "Normal", F.trunc(F.to_date("end_time"), "month").alias("month")
+    test = decisions.where("split = 'test'").join(tuned, "model_version", "left").withColumn("threshold", F.coalesce("threshold", F.lit(fallback)))
+    predicted = (F.col("threat_type") != "Normal") & (F.col("confidence") > F.col("threshold"))
+    counts = test.groupBy("model_version", month, "threshold").agg(
+        F.count("*").alias("sequences"), F.count_if(truth).alias("threats"), F.count_if(predicted).alias("flagged"), F.count_if(truth & predicted).alias("hits"))
+    return counts.select(
+        "model_version", "month", "threshold", "sequences", "threats", F.try_divide("hits", "threats").alias("recall"),
+        F.try_divide("hits", "flagged").alias("precision"), F.try_divide(F.col("flagged") - F.col("hits"), F.col("sequences") - F.col("threats")).alias("fpr"),
+    )
+
+
+def risk_of(class_probabilities: Column) -> Column:
+    """min(1, sum of probability x class weight) of a class-to-probability map."""
+    weights = F.create_map(*[x for k, v in rules.CLASS_RISK_WEIGHTS.items() for x in (F.lit(k), F.lit(v))])
+    parts = F.transform(F.map_entries(class_probabilities), lambda e: e["value"] * F.coalesce(F.try_element_at(weights, e["key"]), F.lit(rules.OTHER_CLASS_WEIGHT)))
+    return F.least(F.lit(1.0), F.aggregate(parts, F.lit(0.0), lambda total, x: total + x))
+
+
 def user_threat_profiles(decisions: DataFrame) -> DataFrame:
     """Per model and user: confidence figures, non-normal share, ordered types and a risk grade.
 

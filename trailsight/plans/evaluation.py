@@ -40,6 +40,11 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.tune_threshold(ev.labelled_decisions(*_inputs(spark, data_dir)))
 
 
+def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's recall, precision and false alarms month by month, to see when to retrain."""
+    return ev.monthly_quality(ev.labelled_decisions(*_inputs(spark, data_dir)))
+
+
 def user_threat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.user_threat_profiles(ev.labelled_decisions(*_inputs(spark, data_dir)))
 

@@ -1,14 +1,19 @@
-"""Jobs over the whole audit history: attack chains and known addresses."""
+"""Jobs over the whole audit history: attack chains, known addresses, and the production model's view of every user."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailsight.ml import preparation as prep
+from trailsight.ml import training as tr
+from trailsight.operators import evaluation as ev
 from trailsight.operators import history
+from trailsight.operators.rolling import sequence_ends
+from trailsight.plans import training
 from trailsight.plans.detection import lookup_events
 from trailsight.plans.training_data import records
-from trailsight.session import cut_lineage
+from trailsight.session import cut_lineage, job_dir
 from trailsight.sources import audit_records as ar
 from trailsight.sources import lookup
 
@@ -18,6 +23,38 @@ def attack_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.attack_scenarios(ar.normalize_events(records(spark, data_dir), also=[F.col("recipientAccountId").alias("account")]))
 
 
+HISTORY_SCORES = {
+    "class_probabilities": "map<string, double>", "threat_type": "string", "confidence": "double", "risk_score": "double", "threshold": "double",
+    "is_threat": "boolean", "requires_investigation": "boolean",
+}
+
+
+def score_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every user's event sequences with the stored production model, and write the scores and a profile of each user.
+
+    The model is trained and stored first if there is none. Events get the codes and scaling values that were fitted with it. Without
+    anything to train on, the sequences remain and their scores are null.
+    """
+    path = f"{job_dir(spark, 'production', data_dir)}/bundle"
+    if not tr.has_bundle(spark, path):
+        training.train_production_model(spark, data_dir)
+    features, ends = training.feature_snapshot(spark, data_dir), ["end_event_id", "user_name", "end_time"]
+    if not tr.has_bundle(spark, path):
+        return sequence_ends(features).select(*ends, *[F.lit(None).cast(t).alias(c) for c, t in HISTORY_SCORES.items()])
+    classes = cut_lineage(tr.load_bundle_classes(spark, path, expected_layout="training"), "classes")
+    names = [r.class_name for r in classes.orderBy("class_index").collect()]
+    version, threshold = classes.select("model_version", "threshold").first()
+    sequences = prep.training_sequences(features, spark.read.parquet(f"{path}/vocabulary"), tr.load_bundle_metadata(spark, path)["scaler"], names)
+    scored = tr.scorer_from_bundle(spark, path, version, "training").score(sequences, "features", "probs")
+    decisions = ev.threat_decisions(
+        scored.select(F.col("end_event_id").alias("seq_id"), F.lit(version).alias("model_version"), "probs", *ends), classes, threshold, keep=tuple(ends))
+    out = job_dir(spark, "history-scores", data_dir)
+    decisions.withColumns({"risk_score": ev.risk_of(F.col("class_probabilities")), "threshold": F.lit(threshold)}).write.mode("overwrite").parquet(f"{out}/scores")
+    stored = spark.read.parquet(f"{out}/scores")
+    ev.user_threat_profiles(stored).write.mode("overwrite").parquet(f"{out}/profiles")
+    return stored.select(*ends, *HISTORY_SCORES)
+
+
 def known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every detector event, whether its user had already used that address."""
     columns = ["event_id", "account_id", "user_name", "source_ip", "event_time"]

@@ -101,7 +101,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs = sequence_ends(feature_rows(spark, data_dir))
+    seqs = cut_lineage(sequence_ends(feature_rows(spark, data_dir)), "sequence-ends")
     return prep.temporal_split(seqs).select("end_event_id", "user_name", "end_time", "label", "split")
 
 
@@ -139,6 +139,15 @@ def sequence_store_io(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_sequences(seqs, fresh_dir(spark, "sequences")).select(*SEQUENCE_SCHEMA.fieldNames())
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every training sequence, and the codes and scaling values that its events were given, for the training jobs to read."""
+    ensure_utc(spark)
+    seqs, classes, fitted = build_training_sequences(feature_snapshot(spark, data_dir))
+    out = fresh_dir(spark, "training-sequences")
+    tr.save_bundle(f"{out}/fitted", class_table(spark, classes, "sequences", None, "training"), metadata=fitted)
+    return write_sequences(seqs, f"{out}/sequences").select(*SEQUENCE_SCHEMA.fieldNames())
+
+
 def run_key(rows: DataFrame, *settings) -> str:
     """A name that is the same for equal training rows and settings, so that a stopped run can be found again."""
     seen = rows.agg(F.count("*"), F.bit_xor(F.xxhash64("end_event_id", "label", "features", "split"))).first()

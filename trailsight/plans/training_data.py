@@ -132,7 +132,8 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every full run of 20 consecutive events per user, labelled by its last event."""
-    return sliding_sequences(feature_rows(spark, data_dir))
+    labelled = feature_rows(spark, data_dir).select("user_name", "event_id", "event_time", "security_label")
+    return sliding_sequences(cut_lineage(labelled, "labelled-events"))  # the windows read it several times
 
 
 # ---------------------------------------------------------------- summary tables
