@@ -183,9 +183,9 @@ def payload_columns() -> list[Column]:
     ]
 
 
-def context_columns() -> list[Column]:
+def context_columns(ts: str = "event_time") -> list[Column]:
     """The seven trust and risk context signals of a detector event; nulls give false."""
-    hour = utc_hour(F.col("local_time"))
+    hour = utc_hour(F.col(ts))
     agent = F.col("user_agent")
     ip = F.col("source_ip")
     iam_user = F.col("user_type") == "IAMUser"
@@ -216,4 +216,4 @@ def local_time(zone: str = "UTC") -> Column:
 def detector_features(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Detector events with local time, identity, IAM action, payload and context columns added."""
     with_flags = events.select("*", local_time(zone), *identity_columns(), *iam_action_columns())
-    return with_flags.select("*", *payload_columns(), *context_columns())
+    return with_flags.select("*", *payload_columns(), *context_columns("local_time"))
