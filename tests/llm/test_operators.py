@@ -183,6 +183,27 @@ def test_archives_survive_record_marks_in_payloads(spark, tmp_path):
         assert rows[i].payload_bytes == (len(data) if first == i else 0)
 
 
+def test_records_carry_the_headers_that_the_format_requires(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.example/1", "same"), (2, "http://a.example/2", "same"), (3, None, None)], "page_id long, url string, html string")
+    archives.write_archives(pages, str(tmp_path / "a"), fetched=F.when(F.col("page_id") < 3, F.timestamp_seconds(F.lit(86400))))
+    text = "".join(p.read_bytes().decode() for p in sorted((tmp_path / "a").glob("part-*")))
+    heads = {h.split("urn:page:")[1][0]: h.split("\r\n\r\n")[0] for h in text.split(archives.MARK)[1:]}
+    for head in heads.values():
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= {line.split(":")[0] for line in head.split("\r\n")}
+    assert "WARC-Date: 1970-01-02T00:00:00Z" in heads["1"] and "WARC-Date: 20" in heads["3"]
+    assert [i for i, head in heads.items() if archives.SAME_PAYLOAD in head] == ["2"]
+
+    lower = text.replace("Content-Length: ", "content-length:").replace("WARC-Type", "warc-type")  # as other tools may write them
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "one.warc").write_bytes(lower.encode())
+    assert sorted(r.record for r in archives.index_archives(spark, str(tmp_path / "b")).collect()) == ["1", "2", "3"]
+
+
+def test_no_pages_make_no_records(spark, tmp_path):
+    archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert archives.index_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 # packing
 
 

@@ -22,6 +22,7 @@ from trailsight.session import cut_lineage
 
 MARK = "WARC/1.1\r\n"
 END = "\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 CANDIDATES = (
@@ -37,14 +38,17 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0,
+                   fetched: Column | None = None) -> None:
     """Write a WARC record for each row of ``pages`` into new archives under ``path``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, that with the smallest id is stored, and the
     others become revisit records that refer to it. A null payload is empty; rows without an id, and repeated rows
-    of the smallest, are stored.
+    of the smallest, are stored. ``fetched`` is the time at which a page was fetched; without one, records bear the time of writing.
     """
+    now = F.current_timestamp()
     keyed = pages.select(
+        F.to_utc_timestamp(now if fetched is None else F.coalesce(fetched, now), F.current_timezone()).alias("fetched"),
         F.col(id_col).alias("id"), F.coalesce(F.regexp_replace(url_col, r"[\x00-\x20\x7f]", "%20"), F.lit("")).alias("url"),
         F.coalesce(html_col, F.lit("")).alias("html"),
     ).withColumn("digest", base32_sha1(F.col("html")))
@@ -58,7 +62,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         "\r\n",
         F.concat(F.lit("WARC-Type: "), F.when(F.col("first").isNull(), "response").otherwise("revisit")),
         F.concat(F.lit("WARC-Record-ID: "), F.coalesce(name("id"), F.lit("<urn:page:>"))),
+        F.date_format("fetched", "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.concat(F.lit("WARC-Refers-To: "), name("first")),
+        F.when(F.col("first").isNotNull(), f"WARC-Profile: {SAME_PAYLOAD}"),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.lit("Content-Type: application/http; msgtype=response"),
@@ -75,19 +81,20 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
 def _parse(piece: bytes) -> tuple:
     """(bytes to the next record's text, kind, record, refers, digest, payload start, payload bytes, whole), if a record's."""
     head, found, rest = piece.partition(b"\r\n\r\n")
-    fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n") if b": " in line) if found else {}
-    length = fields.get(b"Content-Length", b"")
-    if not length.isdigit() or b"WARC-Type" not in fields:
+    lines = (line.partition(b":") for line in head.split(b"\r\n")) if found else ()
+    fields = {key.strip().lower(): value.strip() for key, _, value in lines}  # names of any case, as the format allows
+    length = fields.get(b"content-length", b"")
+    if not length.isdigit() or b"warc-type" not in fields:
         return (None,) * 7 + (False,)
     http = rest.find(b"\r\n\r\n") + 4
     at, size = len(head) + 4 + http, int(length) - http
     whole = len(piece) >= at + size
     name = lambda key: fields.get(key, b"").decode("utf-8", "replace").removeprefix("<urn:page:").removesuffix(">") or None
-    kind = fields[b"WARC-Type"].decode("utf-8", "replace")
-    digest = fields.get(b"WARC-Payload-Digest", b"").decode("utf-8", "replace").removeprefix("sha1:")
+    kind = fields[b"warc-type"].decode("utf-8", "replace")
+    digest = fields.get(b"warc-payload-digest", b"").decode("utf-8", "replace").removeprefix("sha1:")
     if kind == "response":
         digest = base64.b32encode(hashlib.sha1(piece[at : at + size]).digest()).decode() if whole else None
-    return len(head) + 4 + int(length) + len(END) + len(MARK), kind, name(b"WARC-Record-ID"), name(b"WARC-Refers-To"), digest, at, size, whole
+    return len(head) + 4 + int(length) + len(END) + len(MARK), kind, name(b"warc-record-id"), name(b"warc-refers-to"), digest, at, size, whole
 
 
 def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
