@@ -38,9 +38,9 @@ def test_stages_keep_columns_and_take_empty_tables(spark, small_dir, docs, name)
     assert STAGES[name](spark, docs, small_dir).columns == docs.columns
 
 
-def test_toxic_documents_go(spark, small_dir):
-    documents, labels = load(spark, small_dir, "documents"), load(spark, small_dir, "labels")
-    kept = STAGES["toxicity"](spark, documents, small_dir)
+def test_toxic_documents_go(spark, mid_dir):
+    documents, labels = load(spark, mid_dir, "documents"), load(spark, mid_dir, "labels")
+    kept = STAGES["toxicity"](spark, documents, mid_dir)
     known = {r.toxic: r.n for r in documents.join(labels, "doc_id").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     left = {r.toxic: r.n for r in kept.join(labels, "doc_id").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     assert left.get(1, 0) <= known[1] / 2 and left[0] >= 0.95 * known[0]

@@ -3,7 +3,8 @@
 Two zstandard dictionaries are built from labelled texts. Both hold the words that are common in
 ordinary text; one adds the words typical of toxic texts, the other as many rare ordinary words. A window
 of a text that compresses better with the first than with the second resembles toxic text. How many such
-windows make a text toxic is calibrated on labelled texts that the dictionaries have not seen.
+windows, and what gain over all of them, make a text toxic is calibrated on labelled texts that the dictionaries
+have not seen. Case and punctuation don't count.
 """
 
 from __future__ import annotations
@@ -22,8 +23,15 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stru
 from trailsight.llm.columns import content_key, utf8_bytes
 from trailsight.session import cut_lineage
 
-WINDOW_WORDS = 20
-GAINS = range(1, 7)  # bytes by which the toxic dictionary must win a window; which counts is calibrated
+WINDOW_WORDS = 10
+# zstandard looks for no match in the last bytes of its input, and stores what it can't make shorter as it is; this end prevents both
+WINDOW_END = b"-" * 40
+GAINS = range(1, 9)  # bytes by which the toxic dictionary must win a window; which counts is calibrated
+
+
+def plain_words(text: str | Column) -> Column:
+    """A text's letters and digits in lower case, with a space for all between."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
 
 
 def compressor(content: bytes):
@@ -40,7 +48,7 @@ def compressor(content: bytes):
 def window_gains(data: bytes, with_toxic, with_ordinary) -> list[int]:
     """By how many bytes the toxic dictionary wins each window of a text."""
     words = data.split()
-    windows = (b" %b " % b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS))
+    windows = (b" %b %b" % (b" ".join(words[i : i + WINDOW_WORDS]), WINDOW_END) for i in range(0, len(words), WINDOW_WORDS))
     return [len(with_ordinary(w)) - len(with_toxic(w)) for w in windows]
 
 
@@ -48,8 +56,10 @@ def count_hits(gains: list[int], least_gain: int) -> int:
     return sum(g >= least_gain for g in gains)
 
 
-def features(hits: int, windows: int) -> tuple[float, float, float]:
-    return 1.0, hits / max(windows, 1), math.log1p(hits)
+def features(hits: int, windows: int, gain: int) -> tuple[float, ...]:
+    """What tells a text's class: its hits as such and against its length, and its gain in all, as chance would let it grow."""
+    n = max(windows, 1)
+    return 1.0, hits / n, math.log1p(hits), hits / math.sqrt(n), gain / math.sqrt(n)
 
 
 @dataclass(frozen=True)
@@ -60,7 +70,7 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
     def score(self, gains: list[int]) -> float:
-        x = sum(w * f for w, f in zip(self.weights, features(count_hits(gains, self.least_gain), len(gains))))
+        x = sum(w * f for w, f in zip(self.weights, features(count_hits(gains, self.least_gain), len(gains), sum(gains))))
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
     def column(self, text: str | Column) -> Column:
@@ -72,15 +82,15 @@ class ToxicityModel:
             a, b = compressor(model.toxic), compressor(model.ordinary)
             return pa.array([model.score(window_gains(x, a, b)) for x in utf8_bytes(texts)], pa.float64())
 
-        return score(text)
+        return score(plain_words(text))
 
 
-def build_dictionaries(texts: DataFrame, n_toxic: int, n_ordinary: int, ratio: float = 10) -> tuple[bytes, bytes]:
-    """Dictionary contents; the most frequent words come last, where references to them are shortest.
+def build_dictionaries(texts: DataFrame, n_toxic: int, n_ordinary: int, ratio: float = 20) -> tuple[bytes, bytes]:
+    """Dictionary contents; the words that tell the classes apart come last, the most frequent at the end, where references are shortest.
 
     ``texts`` has label and text. Words are counted by the texts that hold them.
     """
-    found = texts.select("label", F.explode(F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+"))).alias("word")).where("word != ''")
+    found = texts.select("label", F.explode(F.array_distinct(F.split(plain_words("text"), " "))).alias("word")).where("word != ''")
     words = cut_lineage(found.groupBy("word").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("ordinary")), "toxicity-words")
     least, share = max(2, n_toxic // 50), ratio * n_toxic / max(n_ordinary, 1)
     collect = lambda rows: [r.word.encode() for r in rows.select("word").collect()]
@@ -88,19 +98,19 @@ def build_dictionaries(texts: DataFrame, n_toxic: int, n_ordinary: int, ratio: f
     common = words.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(3000)
     common = collect(common.where("toxic > 0").orderBy("ordinary", F.desc("word")))
     rare = collect(words.where("ordinary = 2").orderBy(F.crc32("word"), "word").limit(len(typical)))
-    return tuple(b" %b " % b" ".join(some + common) for some in (typical, rare))
+    return tuple(b" %b " % b" ".join(common + some) for some in (typical, rare))
 
 
 def window_hits(text: str, toxic: bytes, ordinary: bytes) -> Column:
-    """The number of windows of each text, and how many of them are hits for each of GAINS."""
+    """The number of windows of each text, their gain in all, and how many of them are hits for each of GAINS."""
 
     @arrow_udf(ArrayType(LongType()))
     def count(texts: pa.Array) -> pa.Array:
         a, b = compressor(toxic), compressor(ordinary)
         gains = (window_gains(x, a, b) for x in utf8_bytes(texts))
-        return pa.array([[len(g), *(count_hits(g, least) for least in GAINS)] for g in gains], pa.list_(pa.int64()))
+        return pa.array([[len(g), sum(g), *(count_hits(g, least) for least in GAINS)] for g in gains], pa.list_(pa.int64()))
 
-    return count(text)
+    return count(plain_words(text))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -151,8 +161,8 @@ def fit_toxicity(
     weight = np.where(y == 1, share[1] / y.sum(), share[0] / (len(y) - y.sum()))
     weight *= len(y) / weight.sum()
     fits = []
-    for k, least_gain in enumerate(GAINS, 1):
-        x = np.array([features(r.n[k], r.n[0]) for r in judged])
+    for k, least_gain in enumerate(GAINS, 2):
+        x = np.array([features(r.n[k], r.n[0], r.n[1]) for r in judged])
         w = fit_logistic(x, y, weight)
         fits.append((float(weight @ np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w))), least_gain, tuple(map(float, w))))
     _, least_gain, weights = min(fits)
