@@ -24,8 +24,9 @@ from trailsight.llm.columns import content_key, utf8_bytes
 from trailsight.session import cut_lineage
 
 WINDOW_WORDS = 10
-# zstandard looks for no match in the last bytes of its input, and stores what it can't make shorter as it is; this end prevents both
-WINDOW_END = b"-" * 40
+# Windows and dictionaries end alike: zstandard looks for no match in the last bytes of its input, and stores as it is what it can't make
+# shorter. So each window's words lie before its last bytes, and each gets shorter.
+WINDOW_END = bytes(range(14, 31)) * 6
 GAINS = range(1, 9)  # bytes by which the toxic dictionary must win a window; which counts is calibrated
 
 
@@ -98,7 +99,7 @@ def build_dictionaries(texts: DataFrame, n_toxic: int, n_ordinary: int, ratio: f
     common = words.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(3000)
     common = collect(common.where("toxic > 0").orderBy("ordinary", F.desc("word")))
     rare = collect(words.where("ordinary = 2").orderBy(F.crc32("word"), "word").limit(len(typical)))
-    return tuple(b" %b " % b" ".join(common + some) for some in (typical, rare))
+    return tuple(b" %b %b" % (b" ".join(common + some), WINDOW_END) for some in (typical, rare))
 
 
 def window_hits(text: str, toxic: bytes, ordinary: bytes) -> Column:
