@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailsight.ml.scorers import LinearSoftmaxScorer
+from trailsight.plans import streaming
 from trailsight.streaming import jobs
 from trailsight.streaming import scoring as sc
 
@@ -99,6 +100,25 @@ def test_score_job_restart_equals_single_run(spark):
     assert jobs.read_alerts(spark, single).count() == jobs.read_alerts(spark, restarted).count()
 
 
+@pytest.mark.parametrize("query", [
+    "stream_ingest",
+])
+def test_a_folder_of_files_gives_the_rows_of_one_file(spark, tmp_path, query):
+    # Made-up envelopes for the test: events and direct requests.
+    import datetime as dt
+    t0 = dt.datetime(2020, 12, 1, 10, tzinfo=dt.timezone.utc)
+    rows = [(i, t0 + dt.timedelta(minutes=i), f"id-{i}",
+             json.dumps({"eventID": f"e{i}", "eventName": f"E{i}", "eventTime": f"2020-12-01T10:0{i}:00Z"}) if i % 2 else None,
+             None if i % 2 else "[0.5, 0.1]") for i in range(1, 9)]
+    (tmp_path / "one").mkdir()
+    (tmp_path / "many" / "stream_envelopes.parquet").mkdir(parents=True)
+    _write_envelopes(spark, tmp_path / "one", rows, "stream_envelopes")
+    _write_envelopes(spark, tmp_path / "many" / "stream_envelopes.parquet", rows[:4], "part-0")
+    _write_envelopes(spark, tmp_path / "many" / "stream_envelopes.parquet", rows[4:], "part-1")
+    one, many = (sorted(map(repr, getattr(streaming, query)(spark, str(tmp_path / d)).collect())) for d in ("one", "many"))
+    assert many == one and (one or query == "stream_alerts")  # alerts are off unless a threshold is given
+
+
 def test_fallback_key_is_content_hash(spark):
     rows = [(1, None, None, None, "[1]"), (2, None, None, '{"a":1}', None), (3, None, "kept", None, None)]
     df = spark.createDataFrame(rows, "delivery_seq long, arrival_time timestamp, id string, detail string, inputs string")
