@@ -106,6 +106,7 @@ def test_score_job_restart_equals_single_run(spark):
     "latest_score_per_key",
     "stream_alerts",
     "stream_features",
+    "stream_rolling_features",
 ])
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, tmp_path, query):
     # Made-up envelopes for the test: events and direct requests.
