@@ -107,6 +107,7 @@ def test_score_job_restart_equals_single_run(spark):
     "stream_alerts",
     "stream_features",
     "stream_rolling_features",
+    "stream_score_job",
 ])
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, tmp_path, query):
     # Made-up envelopes for the test: events and direct requests.
