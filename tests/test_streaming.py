@@ -109,6 +109,7 @@ def test_score_job_restart_equals_single_run(spark):
     "stream_rolling_features",
     "stream_score_job",
     "stream_score_sink",
+    "stream_scores",
 ])
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, tmp_path, query):
     # Made-up envelopes for the test: events and direct requests.
