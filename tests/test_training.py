@@ -130,6 +130,25 @@ def test_training_resumes_from_last_completed_round(spark, tmp_path):
     assert resumed["history"][:2] == first["history"] and resumed["completed"] == 4
 
 
+def test_passes_judge_as_the_stored_model_and_lower_the_loss(spark, tmp_path):
+    import numpy as np
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+
+    from trailsight.ml import perceptron
+
+    seqs, run, layers = _toy_sequences(spark), str(tmp_path / "run"), [400, 64, 32, 3]
+    model, state = tr.train_classifier(seqs, seqs, 3, run, max_rounds=3, iters_per_round=5)
+    scaler, best = model.stages
+    weights, scale = best.weights.toArray(), (scaler.mean.toArray(), scaler.std.toArray())
+    rows = seqs.orderBy("end_event_id").collect()
+    x = (np.array([r.features for r in rows]).reshape(len(rows), -1) - scale[0]) / scale[1]
+    probs = {r.end_event_id: r.probs for r in MlpScorer(model).score(seqs, "features").collect()}
+    assert np.allclose(perceptron.activations(x, weights, layers)[0][-1], [probs[r.end_event_id] for r in rows], atol=1e-6)
+    start = MultilayerPerceptronClassificationModel.load(tr._round_path(run, 0)).weights.toArray()
+    arrays = tr._arrays(seqs)
+    assert perceptron.log_loss(arrays, weights, layers, *scale)[0] < perceptron.log_loss(arrays, start, layers, *scale)[0]
+
+
 def test_batch_function_scorer(spark):
     import numpy as np
 

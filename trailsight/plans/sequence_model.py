@@ -40,7 +40,7 @@ def train_sequence_model(spark: SparkSession, data_dir: str, max_rounds: int = 3
         train = rows.where("split = 'train'")
         mean, std = fit_moments(train)
         scorer = SuccessionScorer(None, mean, std)
-        summed = cut_lineage(rows.select("split", "label", F.array(scorer.sums(F.col("features"))).alias("features")), "sums")
+        summed = cut_lineage(rows.select("split", "end_event_id", "label", F.array(scorer.sums(F.col("features"))).alias("features")), "sums")
         scorer.model, state = tr.train_classifier(
             summed.where("split = 'train'"), summed.where("split = 'validation'"), len(classes), f"{run_dir}-succession",
             max_rounds=max_rounds, patience=5, iters_per_round=5, inputs=SUMS, hidden=[])
