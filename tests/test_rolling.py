@@ -79,3 +79,21 @@ def test_sliding_sequences_count_and_order(spark):
     for _, row in seqs.iterrows():
         end = hot.index(row.end_event_id)
         assert list(row.event_ids) == hot[end - 19: end + 1]
+
+
+def test_windows_of_a_missing_user_reach_over_chunks(spark):
+    events = _built_events(spark)
+    unnamed = events.withColumn("user_name", F.when(F.col("user_name") != "hot", F.col("user_name")))
+    got = rolling_behavior(unnamed, chunk_rows=25).select("event_id", "window_size", "event_index")
+    want = rolling_behavior(events, chunk_rows=1000).select("event_id", "window_size", "event_index")
+    assert got.where(F.col("event_id").startswith("h")).exceptAll(want).isEmpty() and got.count() == want.count()
+
+
+def test_events_are_shuffled_for_their_windows_alone(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the events were many
+    try:
+        rolling_behavior(_built_events(spark)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
