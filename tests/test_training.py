@@ -164,3 +164,15 @@ def test_batch_function_scorer(spark):
     df = spark.createDataFrame([(m,), ([[0.0] * 20],)], "matrix array<array<double>>")
     got = [r.probs for r in BatchFunctionScorer(make_predict, "detector").score(df).collect()]
     assert abs(got[0][0] - 1 / (1 + np.exp(-4.0))) < 1e-9 and abs(got[1][0] - 0.5) < 1e-12
+
+
+def test_splits_do_not_shuffle_the_rows_they_tell_apart(spark, capsys):
+    rows = spark.range(400).select(
+        F.concat(F.lit("e"), "id").alias("end_event_id"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("label"),
+        F.make_timestamp(F.lit(2018) + F.col("id").cast("int") % 3, *[F.lit(1)] * 5).alias("end_time"), F.array("id").alias("features"))
+    for split in (prep.stratified_split(rows), prep.temporal_split(rows, validation_cap=30, test_cap=20)):
+        split.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    counts = {(r.label, r.split): r["count"] for r in prep.stratified_split(rows).groupBy("label", "split").count().collect()}
+    assert counts == {("a", "train"): 70, ("a", "validation"): 15, ("a", "test"): 15, ("b", "train"): 210, ("b", "validation"): 45, ("b", "test"): 45}
+    assert {r.split: r["count"] for r in split.groupBy("split").count().collect()} == {"train": 134, "validation": 30, "test": 20}
