@@ -97,3 +97,9 @@ def test_events_are_shuffled_for_their_windows_alone(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_records_are_dealt_by_id_before_they_are_sorted(spark, small_dir, capsys):
+    td.normalize_events(spark, small_dir).explain()
+    below = capsys.readouterr().out.rsplit("Sort [", 1)[1]
+    assert "Exchange hashpartitioning(event_id" in below
