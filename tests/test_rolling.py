@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trailsight.operators.rolling import rolling_behavior, sliding_sequences
+from trailsight.operators.rolling import rolling_behavior, sliding_sequences, with_history
 from trailsight.plans import training_data as td
 
 
@@ -99,6 +99,15 @@ def test_events_are_shuffled_for_their_windows_alone(spark, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
+def test_only_the_last_events_before_a_chunk_are_its_context(spark, capsys):
+    framed = with_history(_built_events(spark), "user_name", 9, 50)
+    context = framed.where("_ctx").groupBy("user_name", "_chunk").count().collect()
+    assert len(context) == 5 and {r["count"] for r in context} == {9}
+    framed.explain()
+    ranked = capsys.readouterr().out.split("WindowGroupLimit", 1)[1]
+    assert "Generate explode" in ranked  # no other event is sorted to find them
+
+
 def test_records_are_dealt_by_id_before_they_are_sorted(spark, small_dir, capsys):
     td.normalize_events(spark, small_dir).explain()
     below = capsys.readouterr().out.rsplit("Sort [", 1)[1]
