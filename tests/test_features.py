@@ -1,10 +1,12 @@
 """Per-event feature rules on small built rows, including nulls and case variants."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
 from trailsight.operators import features as feat
+from trailsight.plans import training_data as td
 
 
 def test_operation_flags_substrings_and_nulls(spark):
@@ -63,3 +65,14 @@ def test_context_signals_nulls_are_false(spark):
                                      "session_issuer_type string, mfa_authenticated boolean, error_code string, source_ip string")
     got = df.select(*feat.context_columns()).first()
     assert tuple(got) == (False,) * 7
+
+
+def test_csv_copy_holds_the_stored_feature_rows(spark, small_dir, tmp_path, monkeypatch):
+    features = td.feature_rows
+    marked = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()  # differs each time that the rows are computed
+    monkeypatch.setattr(td, "feature_rows", lambda *at: features(*at).withColumn("event_type", marked()))
+    monkeypatch.setattr("trailsight.session.fresh_dir", lambda _, name: f"{tmp_path}/{name}")
+    td.feature_table_io(spark, small_dir)
+    copy = td.read_feature_csv(spark, f"{tmp_path}/feature-table-io/csv").select("event_id", "event_type")
+    stored = spark.read.parquet(f"{tmp_path}/feature-table-io/parquet").select("event_id", "event_type")
+    assert stored.count() > 0 and copy.exceptAll(stored).isEmpty() and stored.exceptAll(copy).isEmpty()
