@@ -149,6 +149,18 @@ def test_passes_judge_as_the_stored_model_and_lower_the_loss(spark, tmp_path):
     assert perceptron.log_loss(arrays, weights, layers, *scale)[0] < perceptron.log_loss(arrays, start, layers, *scale)[0]
 
 
+def test_packed_rows_are_judged_as_arrays_are(spark):
+    import numpy as np
+
+    from trailsight.ml import perceptron
+
+    arrays, layers = tr._arrays(_toy_sequences(spark)), [400, 64, 32, 3]
+    packed = arrays.withColumn("x", perceptron.packed("x"))
+    assert packed.select(F.min(F.length("x")), F.max(F.length("x"))).first()[:] == (1600, 1600)
+    judged = [perceptron.log_loss(rows, tr.prior_weights(layers, {0: 3, 1: 1}, 1).toArray(), layers, np.full(400, 0.05), np.full(400, 0.1)) for rows in (arrays, packed)]
+    assert np.allclose(*judged, rtol=1e-9)
+
+
 def test_batch_function_scorer(spark):
     import numpy as np
 
