@@ -188,3 +188,25 @@ def test_splits_do_not_shuffle_the_rows_they_tell_apart(spark, capsys):
     counts = {(r.label, r.split): r["count"] for r in prep.stratified_split(rows).groupBy("label", "split").count().collect()}
     assert counts == {("a", "train"): 70, ("a", "validation"): 15, ("a", "test"): 15, ("b", "train"): 210, ("b", "validation"): 45, ("b", "test"): 45}
     assert {r.split: r["count"] for r in split.groupBy("split").count().collect()} == {"train": 134, "validation": 30, "test": 20}
+
+
+def test_packed_sequences_train_and_score_as_matrices_do(spark, tmp_path):
+    import numpy as np
+
+    from trailsight.ml import perceptron
+    from trailsight.ml.succession import fit_moments
+
+    rng = np.random.default_rng(3)
+    events = rng.normal(5, 2, (300, 20, 20)).astype(np.float32)
+    events[:, :, 7] = 0.1  # a value that never differs
+    rows = spark.createDataFrame([(f"e{i}", e.tolist(), int(e[-1, 0] > 5)) for i, e in enumerate(events)],
+                                 "end_event_id string, features array<array<float>>, label int")
+    packed = rows.select("end_event_id", F.array(*[perceptron.packed(F.get("features", F.lit(i))) for i in range(20)]).alias("features"), "label")
+    model, _ = tr.train_classifier(packed, packed, 2, str(tmp_path), max_rounds=2)
+    flat, std = events.reshape(300, -1).astype(float), model.stages[0].std.toArray()
+    assert np.allclose(model.stages[0].mean.toArray(), flat.mean(axis=0), atol=1e-9)
+    assert np.allclose(std, flat.std(axis=0, ddof=1), atol=1e-9) and std[7] == 0
+    scored = [{r.end_event_id: r.probs for r in MlpScorer(model).score(d, "features").collect()} for d in (rows, packed)]
+    assert all(np.allclose(p, scored[1][i], atol=1e-9) for i, p in scored[0].items()) and len(scored[1]) == 300
+    for a, b in zip(fit_moments(rows), fit_moments(packed), strict=True):
+        assert np.allclose(a, b, atol=1e-5)

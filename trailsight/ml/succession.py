@@ -12,25 +12,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import BinaryType
 
 from trailsight.functions import rules
+from trailsight.ml import perceptron
 from trailsight.ml.scorers import MlpScorer
 
 SPANS = (1, 2, 3)
 FADES = (0.0, 0.7, 1.0)
 FILTERS = 24
+BATCH_ROWS = 1000
 SUMS = len(SPANS) * len(FADES) * FILTERS
 
 
 def fit_moments(sequences: DataFrame) -> tuple[list[float], list[float]]:
     """Mean and deviation of each of the events' values, over all events of the sequences."""
+    if perceptron.is_packed(sequences, "features"):
+        return _event_moments(sequences)
     events = sequences.select(F.explode("features").alias("e"))
     values = [F.get("e", F.lit(i)).cast("double") for i in range(rules.N_FEATURES)]
     row = events.agg(*[F.avg(v) for v in values], *[F.stddev_pop(v) for v in values]).first()
     return [float(x or 0.0) for x in row[:len(values)]], [float(x or 1.0) for x in row[len(values):]]
 
 
+def _event_moments(sequences: DataFrame) -> tuple[list[float], list[float]]:
+    mean, std = (m.reshape(-1, rules.N_FEATURES) for m in perceptron.moments(sequences, "features"))
+    n = sequences.count()
+    overall = mean.mean(axis=0)
+    spread = np.sqrt((std ** 2 * (max(n, 1) - 1) / max(n, 1) + (mean - overall) ** 2).mean(axis=0))
+    constant = (std == 0).all(axis=0) & (mean == mean[0]).all(axis=0)
+    return overall.tolist(), np.where(constant | (spread == 0), 1.0, spread).tolist()
+
+
 def faded_sums(x: np.ndarray, mean: list[float], std: list[float], seed: int) -> np.ndarray:
     """The filters' sums for an array of (sequences, events, values)."""
     rng = np.random.default_rng(seed)
@@ -41,9 +54,8 @@ def faded_sums(x: np.ndarray, mean: list[float], std: list[float], seed: int) ->
         runs = np.concatenate([x[:, k:k + places] for k in range(span)], axis=2)
         filters = rng.normal(0, 1 / np.sqrt(runs.shape[2]), (runs.shape[2], FILTERS))
         answers = np.maximum(runs @ filters + rng.uniform(-1, 1, FILTERS), 0)
-        for fade in FADES:
-            weights = float(fade) ** np.arange(places - 1, -1, -1)
-            sums.append(np.einsum("spf,p->sf", answers, weights / weights.sum()))
+        weights = np.array(FADES)[:, None] ** np.arange(places - 1, -1, -1)
+        sums.append((weights / weights.sum(axis=1, keepdims=True) @ answers).reshape(len(x), -1))
     return np.concatenate(sums, axis=1)
 
 
@@ -54,15 +66,15 @@ class SuccessionScorer:
         self.model, self.mean, self.std, self.seed, self.layout = model, mean, std, seed, layout
 
     def sums(self, matrix: Column) -> Column:
+        """The sums as packed values. The matrix can be an array of packed events."""
         mean, std, seed = self.mean, self.std, self.seed
 
-        @arrow_udf(ArrayType(DoubleType()))
-        def compute(flat: pa.Array) -> pa.Array:
-            x = flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), rules.SEQUENCE_LENGTH, rules.N_FEATURES)
-            found = faded_sums(x, mean, std, seed)
-            return pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * SUMS, pa.int32()), pa.array(found.ravel()))
+        @arrow_udf(BinaryType())
+        def compute(events: pa.Array) -> pa.Array:
+            x = perceptron.numbers(events).reshape(len(events), rules.SEQUENCE_LENGTH, rules.N_FEATURES)
+            return perceptron.as_bytes(np.concatenate([faded_sums(x[i:i + BATCH_ROWS], mean, std, seed) for i in range(0, max(len(x), 1), BATCH_ROWS)]))
 
-        return compute(F.flatten(matrix).cast("array<double>"))
+        return compute(matrix)
 
     def score(self, df: DataFrame, matrix_col: str = "matrix", out_col: str = "probs") -> DataFrame:
         summed = df.withColumn("_sums", F.array(self.sums(F.col(matrix_col))))

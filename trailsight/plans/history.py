@@ -49,15 +49,15 @@ def score_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     anything to train on, the sequences remain and their scores are null.
     """
     path = f"{job_dir(spark, 'production', data_dir)}/bundle"
-    if not tr.has_bundle(spark, path):
-        training.train_production_model(spark, data_dir)
     features, ends = training.feature_snapshot(spark, data_dir), ["end_event_id", "user_name", "end_time"]
+    if not tr.has_bundle(spark, path):
+        training.train_production_model(spark, data_dir, features=features)
     if not tr.has_bundle(spark, path):
         return sequence_ends(features).select(*ends, *[F.lit(None).cast(t).alias(c) for c, t in HISTORY_SCORES.items()])
     classes = cut_lineage(tr.load_bundle_classes(spark, path, expected_layout="training"), "classes")
     names = [r.class_name for r in classes.orderBy("class_index").collect()]
     version, threshold = classes.select("model_version", "threshold").first()
-    sequences = prep.training_sequences(features, spark.read.parquet(f"{path}/vocabulary"), tr.load_bundle_metadata(spark, path)["scaler"], names)
+    sequences = prep.training_sequences(features, spark.read.parquet(f"{path}/vocabulary"), tr.load_bundle_metadata(spark, path)["scaler"], names, packed=True)
     scored = tr.scorer_from_bundle(spark, path, version, "training").score(sequences, "features", "probs")
     decisions = ev.threat_decisions(
         scored.select(F.col("end_event_id").alias("seq_id"), F.lit(version).alias("model_version"), "probs", *ends), classes, threshold, keep=tuple(ends))
