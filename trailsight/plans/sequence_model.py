@@ -40,7 +40,9 @@ def train_sequence_model(spark: SparkSession, data_dir: str, max_rounds: int = 3
         train = rows.where("split = 'train'")
         mean, std = fit_moments(train)
         scorer = SuccessionScorer(None, mean, std)
-        summed = cut_lineage(rows.select("split", "end_event_id", "label", F.array(scorer.sums(F.col("features"))).alias("features")), "sums")
+        # held-out sequences are scored from the same sums
+        stored = cut_lineage(rows.select("split", "end_event_id", "label", "features", F.array(scorer.sums(F.col("features"))).alias("sums")), "sums")
+        summed, held_out = stored.withColumn("features", F.col("sums")), stored.where("split != 'train'")
         scorer.model, state = tr.train_classifier(
             summed.where("split = 'train'"), summed.where("split = 'validation'"), len(classes), f"{run_dir}-succession",
             max_rounds=max_rounds, patience=5, iters_per_round=5, inputs=SUMS, hidden=[])
@@ -48,7 +50,7 @@ def train_sequence_model(spark: SparkSession, data_dir: str, max_rounds: int = 3
         tr.save_bundle(path, class_table(spark, classes, "succession-" + run_dir.rsplit("/", 1)[-1], None, "training"), scorer.model, {
             **fitted, "mean": mean, "std": std, "seed": scorer.seed, "history": state["history"], "accuracy": state["accuracy"]})
         commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
-        held_out = scorer.score(held_out.withColumn("turned", F.reverse("features")), "features", "forward")
+        held_out = MlpScorer(scorer.model).score(held_out.withColumn("turned", F.reverse("features")), "sums", "forward")
         held_out = MlpScorer(cellwise).score(scorer.score(held_out, "turned", "backward"), "features", "cells_probs")
         hits = [argmax_columns(F.col(c))[0] == F.col("label") for c in ("forward", "backward", "cells_probs")]
         accuracy = {name: F.avg(hit.cast("int")) for name, hit in zip(accuracy, [*hits, F.col("label") == commonest], strict=True)}
