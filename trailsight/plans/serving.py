@@ -7,12 +7,13 @@ columns that the detector and the stream compute.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsight.functions import rules
 from trailsight.ml import preparation as prep
 from trailsight.ml import training as tr
+from trailsight.ml.perceptron import packed
 from trailsight.operators import detection as det
 from trailsight.operators import features as feat
 from trailsight.operators.evaluation import labelled_decisions
@@ -52,13 +53,16 @@ def labelled_inputs(spark: SparkSession, data_dir: str, zone: str = "UTC") -> Da
     ), "serving-inputs")
 
 
-def training_rows(inputs: DataFrame, layout: str) -> DataFrame:
-    """Rows of a layout with split, label and the cells that the layout fills."""
+def training_rows(inputs: DataFrame, layout: str, as_bytes: bool = False) -> DataFrame:
+    """Rows of a layout with split, label and the cells that the layout fills; with ``as_bytes``, each event's cells are packed."""
+    def cells(values: str) -> Column:
+        return packed(F.col(values).cast("array<float>")) if as_bytes else F.col(values)
+
     if layout == "detector":
-        rows = sliding_sequences(inputs, extra={"features": F.col("detector_values")})
+        rows = sliding_sequences(inputs, extra={"features": cells("detector_values")})
     else:
         rows = inputs.select("user_name", F.col("event_id").alias("end_event_id"), F.col("event_time").alias("end_time"),
-                             F.col("security_label").alias("label"), F.array("stream_values").alias("features"))
+                             F.col("security_label").alias("label"), F.array(cells("stream_values")).alias("features"))
     year = F.year("end_time")
     split = F.coalesce(*[F.when(year == y, name) for y, name in SPLITS.items()])
     return rows.select(
@@ -69,7 +73,7 @@ def training_rows(inputs: DataFrame, layout: str) -> DataFrame:
 
 def train_layout(spark: SparkSession, data_dir: str, inputs: DataFrame, layout: str, max_rounds: int = 12) -> tuple:
     """Train and store the bundle of one layout; returns its row of :func:`train_serving_models`."""
-    rows = cut_lineage(training_rows(inputs, layout), f"{layout}-rows")
+    rows = cut_lineage(training_rows(inputs, layout, as_bytes=True), f"{layout}-rows")
     out, key = job_dir(spark, "serving", data_dir), run_key(rows, CLASSES, layout)
     train, validation, test = (rows.where(F.col("split") == name) for name in SPLITS.values())
     model, state = tr.train_classifier(train, validation, len(CLASSES), f"{out}/{layout}-{key}", max_rounds=max_rounds,
